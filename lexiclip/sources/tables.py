@@ -32,3 +32,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a stable, lineage-free copy."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stream_source(root: str, name: str) -> str:
+    """The path to give ``readStream`` for stored table ``name``.
+
+    A streaming file source wants a folder; a stored table may be a folder
+    of part files or a single file.  A glob that matches exactly the table's
+    name (the last letter written as a one-letter class) is accepted for
+    both, and new files landing in a table folder are picked up as new rows.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
