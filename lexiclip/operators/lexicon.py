@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiclip.functions.codes import pos_code
+from lexiclip.functions.codes import pos_code, unit_key
 from lexiclip.functions.text import TOKEN_RE, WORD_CHAR, strip_ws
 
 PIECE_RE = f"[^{WORD_CHAR}]*[{WORD_CHAR}]+"
@@ -149,3 +149,40 @@ def choose_sense(mentions: DataFrame, candidates: DataFrame, segments: DataFrame
     return (mentions.join(chosen, ["segment_id", "lemma", "lang", "kind"])
             .select("segment_id", "start", "end", "kind", "fine_id", "overlap",
                     "textual_score", "visual_score", "rationale"))
+
+
+def proposal_key() -> F.Column:
+    """The external key of a proposal row (``model``, ``lemma``, ``definition``)."""
+    return unit_key(F.col("model"), F.col("lemma"), F.col("definition"))
+
+
+def create_units(fine_units: DataFrame, proposals: DataFrame, now: str,
+                 next_id: int) -> DataFrame:
+    """Get-or-create lexicon units by external key.
+
+    ``proposals``: ``model, lemma, kind, pos, definition, lang, video_uid``.
+    A key already in the lexicon keeps its unit.  Each new key adds one
+    ``pending`` unit from its first proposal (by video uid, then lemma):
+    label = lemma, POS as a one-letter code, provenance in ``meta``
+    (``created_by``, ``video_uid``, ``proposed_pos``, ``created_at``).  New
+    ids count up from ``next_id`` (unique, not dense).  Pending units can be
+    annotated at once but are not candidates until they become active.
+    Returns the lexicon with an ``is_new`` flag.
+    """
+    keyed = proposals.withColumn("external_key", proposal_key())
+    first = (keyed.groupBy("external_key")
+             .agg(F.min_by(F.struct("model", "lemma", "kind", "pos", "definition", "lang",
+                                    "video_uid"),
+                           F.struct(F.coalesce("video_uid", F.lit("")), "lemma")).alias("p"))
+             .select("external_key", "p.*"))
+    new = first.join(fine_units.select("external_key").where(F.col("external_key").isNotNull()),
+                     "external_key", "left_anti")
+    meta = F.to_json(F.struct(F.col("model").alias("created_by"), F.col("video_uid"),
+                              F.col("pos").alias("proposed_pos"),
+                              F.lit(now).alias("created_at")), {"ignoreNullFields": "false"})
+    new_rows = new.select(
+        (F.lit(next_id) + F.monotonically_increasing_id()).alias("id"), "kind",
+        F.col("lemma").alias("label"), "lang", pos_code(F.col("pos")).alias("pos"),
+        F.col("definition").alias("def"), meta.alias("meta"), F.lit("pending").alias("status"),
+        "external_key", F.lit(True).alias("is_new"))
+    return fine_units.withColumn("is_new", F.lit(False)).unionByName(new_rows)

@@ -191,3 +191,64 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
                                F.col("model")).alias("error"),
                       F.lit("annotate").alias("stage")))
     return phrases.unionByName(words).unionByName(failure_alerts(failed))
+
+
+def segment_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment, every lexicon sense met in it, with the span of the
+    mention: the input handed to annotators along with the segment."""
+    words, phrases, word_c, phrase_c = _mentions_and_candidates(spark, root)
+
+    def attach(mentions, cands, kind):
+        if "pos" not in cands.columns:
+            cands = cands.withColumn("pos", F.lit(None).cast("string"))
+        return (mentions.join(cands.drop("kind"), ["lemma", "lang"])
+                .select("video_id", "segment_index", F.lit(kind).alias("kind"), "fine_id",
+                        "label", "pos", "definition", F.col("start").alias("span_start"),
+                        F.col("end").alias("span_end")))
+    return attach(phrases, phrase_c, "phrase").unionByName(attach(words, word_c, "word"))
+
+
+def annotate_with(spark: SparkSession, root: str, annotators) -> DataFrame:
+    """Run caller-supplied annotators over every stored segment with the
+    lexicon senses met in it; annotations and per-segment failures."""
+    from lexiclip.operators.stages import annotate_segments
+    segments = read_table(spark, root, "segments").select(
+        "video_id", "segment_index", "t_start", "t_end", "text", L.segment_lang().alias("lang"))
+    return annotate_segments(segments, segment_candidates(spark, root), annotators)
+
+
+def annotation_method(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, the annotation mode used: video and text when the video has
+    a readable storage location and a transcript, text only with a transcript,
+    else no shared context."""
+    from lexiclip.functions.codes import gs_object
+    from lexiclip.operators.stages import annotation_method as first_working
+    videos = read_table(spark, root, "videos")
+    has_text = read_table(spark, root, "segments").select(
+        F.col("video_id").alias("id")).distinct().withColumn("_text", F.lit(True))
+    v = videos.join(has_text, "id", "left").select(
+        "video_uid", gs_object(F.col("storage_path")).isNotNull().alias("_uri"),
+        F.coalesce(F.col("_text"), F.lit(False)).alias("_text"))
+    attempts = (v.select("video_uid", F.lit("video_and_text").alias("mode"),
+                         (F.col("_uri") & F.col("_text")).alias("ok"))
+                .unionByName(v.select("video_uid", F.lit("text_only").alias("mode"),
+                                      F.col("_text").alias("ok")))
+                .unionByName(v.select("video_uid", F.lit("no_shared_context").alias("mode"),
+                                      F.lit(True).alias("ok"))))
+    return first_working(attempts)
+
+
+def propose_units(spark: SparkSession, root: str, proposals: DataFrame) -> DataFrame:
+    """Get-or-create lexicon units for ``proposals`` (``model, lemma, kind,
+    pos, definition, lang, video_uid``); writes the new lexicon and returns
+    one row per proposal key with its unit id and whether it is new."""
+    units = read_table(spark, root, "fine_units")
+    next_id = (units.agg(F.max("id")).first()[0] or 0) + 1
+    out = run_dir(spark, "unit_create")
+    table = materialize(spark, L.create_units(units, proposals, NOW, next_id),
+                        f"{out}/fine_units_flagged")
+    write_version(table.drop("is_new"), f"{out}/fine_units")
+    keys = proposals.select(L.proposal_key().alias("external_key")).distinct()
+    return (table.join(keys, "external_key")
+            .select("external_key", F.col("id").alias("fine_id"), "label", "kind", "status",
+                    "is_new"))
