@@ -47,8 +47,13 @@ def phrase_sense_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mentions_and_candidates(spark, root):
-    units = read_table(spark, root, "fine_units")
-    tokens = _tokens(spark, root)
+    return mentions_and_candidates(read_table(spark, root, "segments"),
+                                   read_table(spark, root, "fine_units"))
+
+
+def mentions_and_candidates(segments: DataFrame, units: DataFrame):
+    """Word mentions, phrase mentions and the candidate senses of each."""
+    tokens = L.token_stream(segments)
     words = tokens.select("segment_id", "video_id", "segment_index", "start", "end", "lemma",
                           "lang", F.lit("word").alias("kind"))
     phrases = L.phrase_mentions(tokens, units).withColumn("kind", F.lit("phrase"))
@@ -72,11 +77,17 @@ def unmatched_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chosen(spark, root):
-    words, phrases, word_c, phrase_c = _mentions_and_candidates(spark, root)
+    return chosen_senses(read_table(spark, root, "segments"),
+                         read_table(spark, root, "fine_units"))
+
+
+def chosen_senses(segments: DataFrame, units: DataFrame) -> DataFrame:
+    """The rule-based choice of one sense per mention of ``segments``."""
+    words, phrases, word_c, phrase_c = mentions_and_candidates(segments, units)
     mentions = words.drop("video_id", "segment_index").unionByName(
         phrases.drop("video_id", "segment_index"))
     candidates = word_c.drop("pos").unionByName(phrase_c)
-    return L.choose_sense(mentions, candidates, read_table(spark, root, "segments"))
+    return L.choose_sense(mentions, candidates, segments)
 
 
 def choose_sense(spark: SparkSession, root: str) -> DataFrame:

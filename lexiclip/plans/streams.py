@@ -17,6 +17,8 @@ from lexiclip.sources.tables import stream_source
 from lexiclip.streaming import intake as I
 from lexiclip.streaming.jobs import job_transitions
 
+NOW = "2025-07-01T00:00:00Z"
+
 
 def upload_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each object version once, from a restartable stream over the notices;
@@ -72,3 +74,14 @@ def job_state_stream(spark: SparkSession, root: str) -> DataFrame:
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(f"{out}/transitions")
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The whole upload flow as a stream over the notices: what happened to
+    each object version (claim decision, stage outcome, segments loaded and
+    occurrences inserted).  Table changes are written as deltas beside it."""
+    from lexiclip.streaming.ingest import run_log, start_ingest
+    out = run_dir(spark, "ingest_stream")
+    start_ingest(spark, stream_source(root, "upload_events"), root, out,
+                 clock=lambda batch_id: NOW).awaitTermination()
+    return run_log(spark, out)
