@@ -59,38 +59,58 @@ def _apply(status, retries, started, err, ev, timeout_s):
     return "close", "error", retries, started, ev["err"]
 
 
+COLUMNS = [c.split()[0] for c in TRANSITION_SCHEMA.split(", ")]
+
+
+def _run_events(key, events: pd.DataFrame, state, timeout_s: int):
+    """Apply one key's events, in time order, to its state.  Returns the
+    transition rows and the new state."""
+    events = events.assign(_order=events["kind"].map(EVENT_ORDER).fillna(9))
+    events = events.sort_values(["at", "_order"], kind="stable")
+    status, retries, started, err, uid = state or (None, 0, None, None, None)
+    started = pd.Timestamp(started) if started is not None else None
+    rows = []
+    for ev in events.to_dict("records"):
+        uid = ev["video_uid"] if ev["video_uid"] is not None else uid
+        before = status
+        decision, status, retries, started, err = _apply(
+            status, retries, started, err, ev, timeout_s)
+        started = pd.Timestamp(started) if started is not None else None
+        rows.append((key[0], key[1], ev["kind"], ev["at"], uid, decision, before, status,
+                     retries, started, err))
+    new_state = (status, retries, started.to_pydatetime() if started is not None else None,
+                 err, uid)
+    return pd.DataFrame(rows, columns=COLUMNS), new_state
+
+
 def _track(timeout_s: int):
     def track(key, batches: Iterator[pd.DataFrame], state: GroupState):
         events = pd.concat(list(batches), ignore_index=True)
-        events["_order"] = events["kind"].map(EVENT_ORDER).fillna(9)
-        events = events.sort_values(["at", "_order"], kind="stable")
-        if state.exists:
-            status, retries, started, err, uid = state.get
-            started = pd.Timestamp(started) if started is not None else None
-        else:
-            status, retries, started, err, uid = None, 0, None, None, None
-        rows = []
-        for ev in events.to_dict("records"):
-            uid = ev["video_uid"] if ev["video_uid"] is not None else uid
-            before = status
-            decision, status, retries, started, err = _apply(
-                status, retries, started, err, ev, timeout_s)
-            started = pd.Timestamp(started) if started is not None else None
-            rows.append((key[0], key[1], ev["kind"], ev["at"], uid, decision, before, status,
-                         retries, started, err))
-        state.update((status, retries,
-                      started.to_pydatetime() if started is not None else None, err, uid))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in TRANSITION_SCHEMA.split(", ")])
+        rows, new_state = _run_events(key, events, state.get if state.exists else None,
+                                      timeout_s)
+        state.update(new_state)
+        yield rows
     return track
 
 
+def _replay(timeout_s: int):
+    def replay(key, events):
+        return _run_events(key, events, None, timeout_s)[0]
+    return replay
+
+
 def job_transitions(events: DataFrame, timeout_s: int = PROCESSING_TIMEOUT_S) -> DataFrame:
     """Keyed state over job events.
 
     ``events``: ``object_key, etag, kind, at, video_uid, status, retry_count,
     started_at, err`` (the last four are read for ``ledger`` and ``failure``
-    events only).  Works on a stream (append output) and on a batch frame.
+    events only).  On a stream the state lives in the state store between
+    micro-batches (append output); on a batch frame each key's events are
+    replayed from an empty state, with the same rules.
     """
-    return (events.groupBy("object_key", "etag")
-            .applyInPandasWithState(_track(timeout_s), TRANSITION_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+    grouped = events.groupBy("object_key", "etag")
+    if events.isStreaming:
+        return grouped.applyInPandasWithState(_track(timeout_s), TRANSITION_SCHEMA,
+                                              STATE_SCHEMA, "append",
+                                              GroupStateTimeout.NoTimeout)
+    return grouped.applyInPandas(_replay(timeout_s), TRANSITION_SCHEMA)

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,18 +8,22 @@ from lexiclip.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app="lexiclip-tests", shuffle_partitions=4)
+    scratch = tempfile.mkdtemp(prefix="lexiclip-tests-")
+    session = build_session(master="local[4]", app="lexiclip-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": f"{scratch}/shared"})
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding sf0.001, sf0.01 and sf0.1."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="lexiclip-test-")
 
 
 def rows(df):
