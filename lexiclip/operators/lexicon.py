@@ -123,29 +123,32 @@ def choose_sense(mentions: DataFrame, candidates: DataFrame, segments: DataFrame
     """One sense per mention: most distinct tokens shared by definition and
     segment text, then the lowest id.
 
-    Overlaps are computed once per (segment, term, candidate), not per mention.
-    ``mentions`` carry ``kind``; ``candidates`` carry ``kind`` as well.
+    Each segment's distinct tokens and rationale are computed once, and each
+    candidate's definition tokens once; overlaps are then computed per
+    (segment, term, candidate), not per mention, and no text is carried
+    through the shuffles.  ``mentions`` and ``candidates`` carry ``kind``.
     """
     terms = mentions.select("segment_id", "lemma", "lang", "kind").distinct()
-    texts = segments.select(F.col("id").alias("segment_id"), "text")
+    texts = segments.select(F.col("id").alias("segment_id"),
+                            distinct_tokens(F.col("text")).alias("_seg"),
+                            F.substring(strip_ws(F.col("text")), 1, 80).alias("rationale"))
     cands = candidates.select("lemma", "lang", "kind", "fine_id",
                               distinct_tokens(F.col("definition")).alias("_def"))
-    scored = (terms.join(cands, ["lemma", "lang", "kind"])
-              .join(texts, "segment_id")
-              .select("segment_id", "lemma", "lang", "kind", "fine_id", "text",
-                      F.coalesce(F.size(F.array_intersect("_def", distinct_tokens(F.col("text")))),
+    scored = (terms.join(texts, "segment_id")
+              .join(cands, ["lemma", "lang", "kind"])
+              .select("segment_id", "lemma", "lang", "kind", "fine_id", "rationale",
+                      F.coalesce(F.size(F.array_intersect("_def", "_seg")),
                                  F.lit(0)).alias("overlap"),
                       F.coalesce(F.size("_def"), F.lit(0)).alias("_n")))
     best = (scored.groupBy("segment_id", "lemma", "lang", "kind")
-            .agg(F.max_by(F.struct("fine_id", "overlap", "_n", "text"),
+            .agg(F.max_by(F.struct("fine_id", "overlap", "_n", "rationale"),
                           F.struct(F.col("overlap"), -F.col("fine_id"))).alias("b"))
             .select("segment_id", "lemma", "lang", "kind", "b.*"))
     chosen = best.select(
         "segment_id", "lemma", "lang", "kind", "fine_id", F.col("overlap").cast("int"),
         F.when(F.col("_n") > 0, F.col("overlap") / F.col("_n")).otherwise(F.lit(0.0))
          .alias("textual_score"),
-        F.lit(0.0).alias("visual_score"),
-        F.substring(strip_ws(F.col("text")), 1, 80).alias("rationale"))
+        F.lit(0.0).alias("visual_score"), "rationale")
     return (mentions.join(chosen, ["segment_id", "lemma", "lang", "kind"])
             .select("segment_id", "start", "end", "kind", "fine_id", "overlap",
                     "textual_score", "visual_score", "rationale"))
