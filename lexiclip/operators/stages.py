@@ -78,7 +78,9 @@ def media_stage(objects: DataFrame, fn: Callable[[dict], str], key: Sequence[str
                 status, n, output, error = _run_with_retries(fn, row, attempts, base_delay, sleep)
                 out.append({**{k: row[k] for k in key}, "status": status, "attempts": n,
                             "output": output, "error": error})
-            yield pd.DataFrame(out, columns=[*key, "status", "attempts", "output", "error"])
+            if out:
+                yield pd.DataFrame(out, columns=[*key, "status", "attempts", "output", "error"]) \
+                    .astype({"attempts": "Int32", "output": "object", "error": "object"})
 
     spread = objects.repartition(partitions) if partitions else objects
     return spread.mapInPandas(run, schema)
@@ -104,6 +106,15 @@ ANNOTATION_RESULT = (
     "textual_comprehensibility double, score double, error string")
 
 
+# Explicit nullable dtypes, so an all-NULL column of a batch keeps its type.
+ANNOTATION_DTYPES = {"video_id": "Int64", "segment_index": "Int32", "kind": "object",
+                     "outcome": "object", "fine_id": "Int64", "span_start": "Int32",
+                     "span_end": "Int32", "rationale": "object",
+                     "visual_comprehensibility": "Float64",
+                     "textual_comprehensibility": "Float64", "score": "Float64",
+                     "error": "object"}
+
+
 def _annotate_segment(seg: dict, candidates: list, annotators: Sequence[Annotator]) -> list:
     rows, base = [], {"video_id": seg["video_id"], "segment_index": seg["segment_index"]}
     for ann in sorted(annotators, key=lambda a: KIND_ORDER.get(a.kind, 9)):
@@ -147,7 +158,8 @@ def annotate_segments(segments: DataFrame, candidates: DataFrame,
                 cands = rec.pop("candidates")
                 cands = [] if cands is None else [dict(c) for c in cands]
                 out.extend(_annotate_segment(rec, cands, annotators))
-            yield pd.DataFrame(out, columns=names)
+            if out:
+                yield pd.DataFrame(out, columns=names).astype(ANNOTATION_DTYPES)
 
     return rows.mapInPandas(run, ANNOTATION_RESULT)
 
