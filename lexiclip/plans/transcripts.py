@@ -91,11 +91,13 @@ def _batch(status: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def load_segments(spark: SparkSession, docs: DataFrame, videos: DataFrame,
-                  segments: DataFrame, out: str, now: str = NOW):
+                  segments: DataFrame, out: str, now: str = NOW,
+                  status: DataFrame | None = None):
     """Merge the latest accepted documents into ``segments``; writes the new
     table and the position -> segment id map under ``out``.  Returns
-    (new table, batch)."""
-    status = R.document_status(docs)
+    (new table, batch).  ``status`` may pass the documents' status when the
+    caller has it already."""
+    status = R.document_status(docs) if status is None else status
     batch = materialize(spark, _batch(status, videos), f"{out}/batch")
     next_id = (segments.agg(F.max("id")).first()[0] or 0) + 1
     table = G.upsert(segments, batch.drop("video_uid"), now, next_id)
@@ -117,10 +119,13 @@ def transcript_load(spark: SparkSession, root: str) -> DataFrame:
     status = materialize(spark, R.document_status(docs), f"{out}/documents")
     status.where(F.col("reason").isNotNull()).select("video_uid", "produced_at", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected")
-    table, batch = load_segments(spark, docs, videos, read_table(spark, root, "segments"), out)
+    table, batch = load_segments(spark, docs, videos, read_table(spark, root, "segments"), out,
+                                 status=status)
     loaded = batch.select("video_uid", "video_id").distinct()
-    R.write_vtt(R.vtt_documents(videos.join(loaded.select(F.col("video_id").alias("id")), "id",
-                                            "left_semi"), table), f"{out}/vtt")
+    loaded_ids = loaded.select(F.col("video_id").alias("id"))
+    R.write_vtt(R.vtt_documents(videos.join(loaded_ids, "id", "left_semi"),
+                                table.join(loaded.select("video_id"), "video_id", "left_semi")),
+                f"{out}/vtt")
     R.archive_documents(docs, f"{out}/archive")
     known = video_ids(videos).select("video_uid", F.lit(True).alias("_known"))
     accepted = R.latest_accepted(status).select("video_uid", F.lit(True).alias("_accepted"))
