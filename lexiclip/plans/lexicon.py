@@ -46,14 +46,24 @@ def phrase_sense_candidates(spark: SparkSession, root: str) -> DataFrame:
     return L.phrase_sense_candidates(L.phrase_mentions(_tokens(spark, root), units), units)
 
 
+def stored_tokens(spark: SparkSession, segments: DataFrame, out: str) -> DataFrame:
+    """The token stream of ``segments``, written once under ``out`` and read
+    back: words, phrases and their candidates all start from it, and a plan
+    that derived it in each branch would tokenize every text several times."""
+    return materialize(spark, L.token_stream(segments), f"{out}/tokens")
+
+
 def _mentions_and_candidates(spark, root):
-    return mentions_and_candidates(read_table(spark, root, "segments"),
-                                   read_table(spark, root, "fine_units"))
+    segments = read_table(spark, root, "segments")
+    tokens = stored_tokens(spark, segments, run_dir(spark, "tokens"))
+    return mentions_and_candidates(segments, read_table(spark, root, "fine_units"), tokens)
 
 
-def mentions_and_candidates(segments: DataFrame, units: DataFrame):
-    """Word mentions, phrase mentions and the candidate senses of each."""
-    tokens = L.token_stream(segments)
+def mentions_and_candidates(segments: DataFrame, units: DataFrame,
+                            tokens: DataFrame | None = None):
+    """Word mentions, phrase mentions and the candidate senses of each.
+    ``tokens`` may pass the segments' token stream when it is stored already."""
+    tokens = L.token_stream(segments) if tokens is None else tokens
     words = tokens.select("segment_id", "video_id", "segment_index", "start", "end", "lemma",
                           "lang", F.lit("word").alias("kind"))
     phrases = L.phrase_mentions(tokens, units).withColumn("kind", F.lit("phrase"))
@@ -77,13 +87,15 @@ def unmatched_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chosen(spark, root):
-    return chosen_senses(read_table(spark, root, "segments"),
-                         read_table(spark, root, "fine_units"))
+    segments = read_table(spark, root, "segments")
+    tokens = stored_tokens(spark, segments, run_dir(spark, "tokens"))
+    return chosen_senses(segments, read_table(spark, root, "fine_units"), tokens)
 
 
-def chosen_senses(segments: DataFrame, units: DataFrame) -> DataFrame:
+def chosen_senses(segments: DataFrame, units: DataFrame,
+                  tokens: DataFrame | None = None) -> DataFrame:
     """The rule-based choice of one sense per mention of ``segments``."""
-    words, phrases, word_c, phrase_c = mentions_and_candidates(segments, units)
+    words, phrases, word_c, phrase_c = mentions_and_candidates(segments, units, tokens)
     mentions = words.drop("video_id", "segment_index").unionByName(
         phrases.drop("video_id", "segment_index"))
     candidates = word_c.drop("pos").unionByName(phrase_c)

@@ -34,7 +34,7 @@ from lexiclip.operators import annotations as N
 from lexiclip.operators import ledger as L
 from lexiclip.operators import segments as G
 from lexiclip.operators.annotations import video_ids
-from lexiclip.plans.lexicon import chosen_senses, rule_annotations
+from lexiclip.plans.lexicon import chosen_senses, rule_annotations, stored_tokens
 from lexiclip.plans.tables import transcode_results, transcript_results
 from lexiclip.schemas import TABLES
 from lexiclip.sources import asr as R
@@ -158,7 +158,8 @@ def process_batch(spark: SparkSession, t: IngestTables, notices: DataFrame, batc
 
     # Annotate the loaded segments and insert occurrences not stored yet.
     units = read_table(spark, t.root, "fine_units")
-    chosen = rule_annotations(chosen_senses(changed, units))
+    chosen = rule_annotations(chosen_senses(changed, units,
+                                            stored_tokens(spark, changed, work)))
     seg_ids = changed.select(F.col("id").alias("segment_id"))
     occurrences = t.current("occurrences", batch_id).join(seg_ids, "segment_id", "left_semi")
     inserted = keep(N.insert_occurrences(occurrences, chosen,
