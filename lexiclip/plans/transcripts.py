@@ -18,7 +18,9 @@ NOW = "2025-07-01T00:00:00Z"
 def asr_document_load(spark: SparkSession, root: str) -> DataFrame:
     """Recognition documents flattened into segment rows, or rejected with a reason."""
     status = R.document_status(read_table(spark, root, "asr_documents"))
-    return R.flatten_documents(status).drop("output")
+    return R.flatten_documents(status).select(
+        "video_uid", "produced_at", "segment_index", "t_start", "t_end", "text", "lang",
+        "speaker", "confidence", "reason")
 
 
 def transcript_duration(spark: SparkSession, root: str) -> DataFrame:
