@@ -27,6 +27,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of tables.
+
+    The initial shuffle partition count gives about ``partition_bytes`` of
+    input per partition, between 200 and 50,000; adaptive execution then
+    coalesces small partitions and splits skewed ones at runtime, so the
+    count need not be tuned per job.  Keyed stream state goes to RocksDB, so
+    it is bounded by disk rather than executor memory.
+    """
+    partitions = min(50_000, max(200, -(-input_bytes // partition_bytes)))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "lexiclip",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (for tests and local runs)."""
