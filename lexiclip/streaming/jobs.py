@@ -19,9 +19,11 @@ newer event of the same key is applied after it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexiclip.operators.ledger import PROCESSING_TIMEOUT_S
@@ -94,8 +96,13 @@ def _track(timeout_s: int):
 
 
 def _replay(timeout_s: int):
-    def replay(key, events):
-        return _run_events(key, events, None, timeout_s)[0]
+    def replay(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Batches of one key arrive in event order, so the state is carried
+        # from batch to batch and no key's events are held at once.
+        state = None
+        for events in batches:
+            rows, state = _run_events(key, events, state, timeout_s)
+            yield rows
     return replay
 
 
@@ -106,11 +113,17 @@ def job_transitions(events: DataFrame, timeout_s: int = PROCESSING_TIMEOUT_S) ->
     started_at, err`` (the last four are read for ``ledger`` and ``failure``
     events only).  On a stream the state lives in the state store between
     micro-batches (append output); on a batch frame each key's events are
-    replayed from an empty state, with the same rules.
+    sorted and replayed from an empty state in batches, with the same rules.
     """
-    grouped = events.groupBy("object_key", "etag")
     if events.isStreaming:
-        return grouped.applyInPandasWithState(_track(timeout_s), TRANSITION_SCHEMA,
-                                              STATE_SCHEMA, "append",
-                                              GroupStateTimeout.NoTimeout)
-    return grouped.applyInPandas(_replay(timeout_s), TRANSITION_SCHEMA)
+        return (events.groupBy("object_key", "etag")
+                .applyInPandasWithState(_track(timeout_s), TRANSITION_SCHEMA, STATE_SCHEMA,
+                                        "append", GroupStateTimeout.NoTimeout))
+    order = F.coalesce(F.element_at(F.create_map(
+        *[F.lit(x) for kv in EVENT_ORDER.items() for x in kv]), F.col("kind")), F.lit(9))
+    ordered = (events.withColumn("_kind_order", order)
+               .repartition("object_key", "etag")
+               .sortWithinPartitions("object_key", "etag", "at", "_kind_order")
+               .drop("_kind_order"))
+    return ordered.groupBy("object_key", "etag").applyInPandas(_replay(timeout_s),
+                                                               TRANSITION_SCHEMA)

@@ -105,3 +105,33 @@ def test_job_transitions(spark):
         ("b", "failure", "close", "error", 2),
         ("b", "success", "ignore", "error", 2),
     ]
+
+
+def test_job_transitions_hot_key_in_batches(spark):
+    """One object version with far more events than one Arrow batch: the
+    events are replayed in time order across batches."""
+    import random
+    rnd = random.Random(7)
+    t0 = dt.datetime(2025, 3, 1)
+    times = sorted(t0 + dt.timedelta(seconds=rnd.randrange(0, 10_000_000))
+                   for _ in range(25_000))
+    rnd.shuffle(times)
+    rows = [event("hot", "arrival", t) for t in times] + \
+           [event("cold", "arrival", t0), event("cold", "success", t0 + dt.timedelta(hours=1))]
+    events = spark.createDataFrame(rows, "object_key string, etag string, kind string, "
+                                         "at timestamp, video_uid string, status string, "
+                                         "retry_count int, started_at timestamp, err string")
+    got = [(r.event_at, r.decision, r.retry_count_after)
+           for r in job_transitions(events.repartition(5)).where("object_key = 'hot'")
+           .orderBy("event_at").collect()]
+    # Plain replay: run when new or when the running job started an hour ago or more.
+    want, started, retries = [], None, 0
+    for t in sorted(times):
+        if started is None:
+            started, decision = t, "run"
+        elif (t - started).total_seconds() >= 3600:
+            started, retries, decision = t, retries + 1, "run"
+        else:
+            decision = "skip"
+        want.append((t, decision, retries))
+    assert got == want
