@@ -135,3 +135,21 @@ def test_job_transitions_hot_key_in_batches(spark):
             decision = "skip"
         want.append((t, decision, retries))
     assert got == want
+
+
+def test_dedup_within_horizon_passes_each_version_once_per_horizon(spark, scratch):
+    rows = [("o", "e", "m1", dt.datetime(2025, 3, 1, 0, 0)),
+            ("o", "e", "m2", dt.datetime(2025, 3, 1, 0, 5)),     # repeat within the horizon
+            ("o", "E", "m3", dt.datetime(2025, 3, 1, 0, 6)),     # a new etag is new work
+            ("p", "e", "m4", dt.datetime(2025, 3, 1, 0, 7))]
+    src = f"{scratch}/decoded"
+    spark.createDataFrame(rows, "object_name string, etag string, message_id string, "
+                                "received_at timestamp").write.parquet(src)
+    stream = spark.readStream.schema("object_name string, etag string, message_id string, "
+                                     "received_at timestamp").parquet(src)
+    q = (I.dedup_within_horizon(stream, "1 hour").writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.object_name, r.etag) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("o", "E"), ("o", "e"), ("p", "e")]
