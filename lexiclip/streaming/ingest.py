@@ -54,26 +54,44 @@ def utc_now(batch_id: int) -> str:
 
 
 class IngestTables:
-    """Stored tables under ``root`` overlaid with the deltas under ``out``."""
+    """Stored tables under ``root`` overlaid with the deltas under ``out``.
 
-    def __init__(self, spark: SparkSession, root: str, out: str):
+    Every ``snapshot_every`` batches the current state of each table is
+    written once as a snapshot (``snapshot/{table}/upto=N``, replaced on
+    replay); later batches start from the latest snapshot and overlay only
+    the deltas written since, so the files a batch reads stay bounded however
+    long the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, out: str, snapshot_every: int = 20):
         self.spark, self.root, self.out = spark, root, out
+        self.snapshot_every = snapshot_every
 
-    def _deltas(self, name: str, before: int) -> DataFrame | None:
+    def _read_logged(self, path: str, schema: StructType, column: str) -> DataFrame | None:
         try:
-            schema = StructType([*TABLES[name].fields, StructField("batch_id", IntegerType())])
-            d = self.spark.read.schema(schema).parquet(f"{self.out}/delta/{name}")
-        except Exception as exc:  # no delta written yet
+            return self.spark.read.schema(
+                StructType([*schema.fields, StructField(column, IntegerType())])).parquet(path)
+        except Exception as exc:  # nothing written yet
             if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
-        return d.where(F.col("batch_id") < before)
+
+    def _start(self, name: str, before: int) -> tuple[DataFrame, int]:
+        """The latest snapshot taken at or before batch ``before`` (or the
+        stored table) and the first batch whose delta it lacks."""
+        snaps = self._read_logged(f"{self.out}/snapshot/{name}", TABLES[name], "upto")
+        if snaps is not None:
+            upto = snaps.where(F.col("upto") <= before).agg(F.max("upto")).first()[0]
+            if upto is not None:
+                return snaps.where(F.col("upto") == upto).drop("upto"), upto
+        return read_table(self.spark, self.root, name), 0
 
     def current(self, name: str, before: int) -> DataFrame:
-        base = read_table(self.spark, self.root, name)
-        deltas = self._deltas(name, before)
+        base, since = self._start(name, before)
+        deltas = self._read_logged(f"{self.out}/delta/{name}", TABLES[name], "batch_id")
         if deltas is None:
             return base
+        deltas = deltas.where((F.col("batch_id") >= since) & (F.col("batch_id") < before))
         if name not in TABLE_KEYS:
             return base.unionByName(deltas.drop("batch_id"))
         key = list(TABLE_KEYS[name])
@@ -84,6 +102,15 @@ class IngestTables:
         kept = base.join(latest.select(*key), key, "left_anti")
         return kept.unionByName(latest.select(base.columns))
 
+    def snapshot_if_due(self, batch_id: int) -> None:
+        """Write the state before ``batch_id`` as a snapshot every
+        ``snapshot_every`` batches."""
+        if batch_id == 0 or batch_id % self.snapshot_every:
+            return
+        for name in (*TABLE_KEYS, "occurrences"):
+            (self.current(name, batch_id).write.mode("overwrite")
+             .parquet(f"{self.out}/snapshot/{name}/upto={batch_id}"))
+
     def write_delta(self, name: str, rows: DataFrame, batch_id: int) -> None:
         (rows.select(TABLES[name].fieldNames()).write.mode("overwrite")
          .parquet(f"{self.out}/delta/{name}/batch_id={batch_id}"))
@@ -107,6 +134,7 @@ def process_batch(spark: SparkSession, t: IngestTables, notices: DataFrame, batc
     """Run the whole flow for one micro-batch of raw notices."""
     out = t.out
     work = f"{out}/work/batch_id={batch_id}"
+    t.snapshot_if_due(batch_id)
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         # Written and read back: later steps start from a short plan, and a
@@ -207,14 +235,14 @@ def start_ingest(spark: SparkSession, source: str, root: str, out: str,
                  transcripts: DataFrame | None = None,
                  clock: Callable[[int], str] = utc_now,
                  max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
     """Start the ingest stream over the notices under ``source``.
 
     ``root`` holds the stored tables, ``out`` receives deltas, logs and the
     checkpoint.  ``transcripts`` defaults to the stored recognition
     documents; ``clock(batch_id)`` gives each batch's current time.
     """
-    tables = IngestTables(spark, root, out)
+    tables = IngestTables(spark, root, out, snapshot_every)
     docs = transcripts if transcripts is not None else read_table(spark, root, "asr_documents")
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -57,10 +57,12 @@ def test_micro_batches_and_restart_equal_one_batch(spark, data_dir, scratch):
     os.makedirs(f"{scratch}/landing")
     land(parts[:2], f"{scratch}/landing")
     start_ingest(spark, f"{scratch}/landing", root, many, clock=lambda b: NOW,
-                 max_files_per_trigger=1).awaitTermination()
+                 max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     land(parts[2:], f"{scratch}/landing")
     start_ingest(spark, f"{scratch}/landing", root, many, clock=lambda b: NOW,
-                 max_files_per_trigger=1).awaitTermination()
+                 max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    # Batch 2 started from a snapshot of the state after batches 0 and 1.
+    assert os.path.isdir(f"{many}/snapshot/segments/upto=2")
 
     log = run_log(spark, many)
     assert log.select("batch_id").distinct().count() == 3
