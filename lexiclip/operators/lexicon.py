@@ -123,12 +123,18 @@ def choose_sense(mentions: DataFrame, candidates: DataFrame, segments: DataFrame
     """One sense per mention: most distinct tokens shared by definition and
     segment text, then the lowest id.
 
-    Each segment's distinct tokens and rationale are computed once, and each
-    candidate's definition tokens once; overlaps are then computed per
-    (segment, term, candidate), not per mention, and no text is carried
-    through the shuffles.  ``mentions`` and ``candidates`` carry ``kind``.
+    Mentions are hash-partitioned by segment once; grouping them into terms,
+    meeting the segment texts and picking the best candidate then all keep
+    that partitioning, so the mention data crosses the network once.  Each
+    segment's distinct tokens and rationale, and each candidate's definition
+    tokens, are computed once; overlaps are computed per (segment, term,
+    candidate), and a term's mention spans ride along instead of being joined
+    back.  ``mentions`` and ``candidates`` carry ``kind``.
     """
-    terms = mentions.select("segment_id", "lemma", "lang", "kind").distinct()
+    term = ["segment_id", "lemma", "lang", "kind"]
+    terms = (mentions.repartition("segment_id")
+             .groupBy(*term)
+             .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     texts = segments.select(F.col("id").alias("segment_id"),
                             distinct_tokens(F.col("text")).alias("_seg"),
                             F.substring(strip_ws(F.col("text")), 1, 80).alias("rationale"))
@@ -136,22 +142,19 @@ def choose_sense(mentions: DataFrame, candidates: DataFrame, segments: DataFrame
                               distinct_tokens(F.col("definition")).alias("_def"))
     scored = (terms.join(texts, "segment_id")
               .join(cands, ["lemma", "lang", "kind"])
-              .select("segment_id", "lemma", "lang", "kind", "fine_id", "rationale",
+              .select(*term, "fine_id", "rationale", "_spans",
                       F.coalesce(F.size(F.array_intersect("_def", "_seg")),
                                  F.lit(0)).alias("overlap"),
                       F.coalesce(F.size("_def"), F.lit(0)).alias("_n")))
-    best = (scored.groupBy("segment_id", "lemma", "lang", "kind")
-            .agg(F.max_by(F.struct("fine_id", "overlap", "_n", "rationale"),
+    best = (scored.groupBy(*term)
+            .agg(F.max_by(F.struct("fine_id", "overlap", "_n", "rationale", "_spans"),
                           F.struct(F.col("overlap"), -F.col("fine_id"))).alias("b"))
-            .select("segment_id", "lemma", "lang", "kind", "b.*"))
-    chosen = best.select(
-        "segment_id", "lemma", "lang", "kind", "fine_id", F.col("overlap").cast("int"),
+            .select(*term, "b.*"))
+    return best.select(
+        "segment_id", F.inline("_spans"), "kind", "fine_id", F.col("overlap").cast("int"),
         F.when(F.col("_n") > 0, F.col("overlap") / F.col("_n")).otherwise(F.lit(0.0))
          .alias("textual_score"),
         F.lit(0.0).alias("visual_score"), "rationale")
-    return (mentions.join(chosen, ["segment_id", "lemma", "lang", "kind"])
-            .select("segment_id", "start", "end", "kind", "fine_id", "overlap",
-                    "textual_score", "visual_score", "rationale"))
 
 
 def proposal_key() -> F.Column:
