@@ -23,6 +23,82 @@ def asr_document_load(spark: SparkSession, root: str) -> DataFrame:
         "speaker", "confidence", "reason")
 
 
+# Reference SQL of document flattening: ``docs`` holds each distinct
+# (video_uid, output) with its earliest produced_at and reject reason, ``ok``
+# one row per segment of each accepted document.
+_DOCUMENT_ROWS_CTE = r"""
+d AS (
+  SELECT video_uid, output, min(produced_at) AS produced_at FROM asr_documents GROUP BY video_uid, output),
+j AS (
+  SELECT *, coalesce(json_valid(output) AND json_type(output) = 'OBJECT', false) AS is_obj FROM d),
+s AS (
+  SELECT *, CASE WHEN is_obj THEN json_extract(output, '$.segments') END AS segs_json FROM j),
+l AS (
+  SELECT *, CASE WHEN json_type(segs_json) = 'ARRAY' THEN CAST(segs_json AS JSON[]) END AS segs FROM s),
+docs AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'not_json'
+         WHEN segs_json IS NULL THEN NULL
+         WHEN coalesce(len(segs), 0) = 0 THEN 'empty'
+         WHEN list_bool_or(list_transform(segs, lambda x: json_extract(x, '$.start') IS NULL
+                                              OR json_extract(x, '$.end') IS NULL
+                                              OR json_extract(x, '$.text') IS NULL)) THEN 'missing_field'
+         WHEN list_bool_or(list_transform(segs, lambda x:
+                 NOT (json_type(x, '$.start') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      OR (json_type(x, '$.start') = 'VARCHAR'
+                          AND TRY_CAST(json_extract_string(x, '$.start') AS DOUBLE) IS NOT NULL))
+                 OR NOT (json_type(x, '$.end') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      OR (json_type(x, '$.end') = 'VARCHAR'
+                          AND TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE) IS NOT NULL)))) THEN 'bad_number'
+    END AS reason
+  FROM l),
+ok AS (
+  SELECT video_uid, output, produced_at, i - 1 AS segment_index, segs[i] AS x
+  FROM docs, range(1, coalesce(len(segs), 0) + 1) t(i)
+  WHERE reason IS NULL AND segs IS NOT NULL)
+"""
+
+ASR_DOCUMENT_LOAD_SQL = sql_text(f"""
+WITH {_DOCUMENT_ROWS_CTE}
+SELECT video_uid, produced_at, CAST(segment_index AS INTEGER) AS segment_index,
+       TRY_CAST(json_extract_string(x, '$.start') AS DOUBLE) AS t_start,
+       TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE) AS t_end,
+       regexp_replace(json_extract_string(x, '$.text'), '^[__WS__]+|[__WS__]+$', '', 'g') AS text,
+       coalesce(json_extract_string(x, '$.language'), 'en') AS lang,
+       json_extract_string(x, '$.speaker') AS speaker,
+       TRY_CAST(json_extract_string(x, '$.confidence') AS DOUBLE) AS confidence,
+       CAST(NULL AS VARCHAR) AS reason
+FROM ok
+UNION ALL
+SELECT video_uid, produced_at, NULL, NULL, NULL, NULL, NULL, NULL, NULL, reason
+FROM docs WHERE reason IS NOT NULL
+""")
+
+TRANSCRIPT_LOAD_SQL = sql_text(f"""
+WITH {_DOCUMENT_ROWS_CTE},
+latest AS (
+  SELECT video_uid, arg_max(output, (produced_at, output)) AS output
+  FROM docs WHERE reason IS NULL GROUP BY video_uid),
+counts AS (
+  SELECT ok.video_uid, count(*) AS n,
+         arg_max(TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE), segment_index) AS last_end
+  FROM ok JOIN latest ON ok.video_uid = latest.video_uid AND ok.output = latest.output
+  GROUP BY ok.video_uid),
+uids AS (SELECT DISTINCT video_uid FROM asr_documents)
+SELECT u.video_uid,
+       CASE WHEN v.video_uid IS NULL THEN 'unknown_video'
+            WHEN l.video_uid IS NULL THEN 'rejected' ELSE 'loaded' END AS outcome,
+       CASE WHEN v.video_uid IS NOT NULL AND l.video_uid IS NOT NULL THEN coalesce(c.n, 0)
+            ELSE 0 END::BIGINT AS segments_in,
+       CASE WHEN v.video_uid IS NOT NULL AND l.video_uid IS NOT NULL
+            THEN coalesce(c.last_end, 0.0) END AS duration
+FROM uids u
+LEFT JOIN (SELECT DISTINCT video_uid FROM videos) v ON v.video_uid = u.video_uid
+LEFT JOIN latest l ON l.video_uid = u.video_uid
+LEFT JOIN counts c ON c.video_uid = u.video_uid
+""")
+
+
 def transcript_duration(spark: SparkSession, root: str) -> DataFrame:
     """Per video, the end time of its last segment in list order."""
     return G.transcript_duration(read_table(spark, root, "videos"),
