@@ -11,6 +11,7 @@ from lexiclip.operators import lexicon as L
 from lexiclip.operators.alerts import (failure_alerts, missing_phrase_alerts,
                                        missing_word_alerts)
 from lexiclip.operators.ordered import index_bucket, ordered_text
+from lexiclip.plans import sql_text
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import materialize, read_table, write_version
 
@@ -275,3 +276,126 @@ def propose_units(spark: SparkSession, root: str, proposals: DataFrame) -> DataF
     return (table.join(keys, "external_key")
             .select("external_key", F.col("id").alias("fine_id"), "label", "kind", "status",
                     "is_new"))
+
+
+# Reference SQL of the rule-based annotator.  ``words`` holds one row per
+# token with its code-point span, ``phrases`` the two-token lexicon phrases,
+# ``wc``/``pc`` the candidate senses, ``chosen`` one sense per mention.
+_RULE_CHAIN_CTE = r"""
+pieces AS (
+  SELECT id AS segment_id, video_id, segment_index, text, coalesce(lower(lang), 'en') AS lang,
+         regexp_extract_all(text, '[^__WORD__]*[__WORD__]+') AS ps
+  FROM segments),
+unnested AS (
+  SELECT segment_id, video_id, segment_index, lang, i, ps[i] AS piece
+  FROM pieces, range(1, coalesce(len(ps), 0) + 1) g(i)),
+offsets AS (
+  SELECT *, sum(length(piece)) OVER (PARTITION BY segment_id ORDER BY i) AS e,
+         regexp_extract(piece, '[__WORD__]+$') AS tok
+  FROM unnested),
+words AS (
+  SELECT segment_id, video_id, segment_index, i, CAST(e - length(tok) AS INTEGER) AS start,
+         CAST(e AS INTEGER) AS "end", lower(tok) AS lemma, lang,
+         lead(lower(tok)) OVER (PARTITION BY segment_id ORDER BY i) AS next_lemma,
+         CAST(lead(e) OVER (PARTITION BY segment_id ORDER BY i) AS INTEGER) AS next_end
+  FROM offsets),
+labels AS (
+  SELECT DISTINCT string_split(lower(label), ' ')[1] AS first,
+                  string_split(lower(label), ' ')[2] AS second, lang
+  FROM fine_units WHERE kind = 'phrase_sense' AND len(string_split(lower(label), ' ')) = 2),
+phrases AS (
+  SELECT w.segment_id, w.video_id, w.segment_index, w.start, w.next_end AS "end",
+         w.lemma || ' ' || w.next_lemma AS lemma, w.lang
+  FROM words w JOIN labels l ON w.lemma = l.first AND w.next_lemma = l.second AND w.lang = l.lang),
+wc AS (
+  SELECT * FROM (
+    SELECT t.lemma, t.lang, u.id AS fine_id, u.label, u.pos, u.def AS definition,
+           row_number() OVER (PARTITION BY t.lemma, t.lang ORDER BY u.id) AS rn
+    FROM (SELECT DISTINCT lemma, lang FROM words) t
+    JOIN fine_units u ON u.kind = 'word_sense' AND u.status = 'active'
+                     AND lower(u.label) = t.lemma AND u.lang = t.lang)
+  WHERE rn <= 50),
+pc AS (
+  SELECT t.lemma, t.lang, u.id AS fine_id, u.label, u.def AS definition
+  FROM (SELECT DISTINCT lemma, lang FROM phrases) t
+  JOIN fine_units u ON u.kind = 'phrase_sense' AND u.status = 'active'
+                   AND lower(u.label) = t.lemma AND u.lang = t.lang),
+mentions AS (
+  SELECT segment_id, start, "end", lemma, lang, 'word' AS kind FROM words
+  UNION ALL SELECT segment_id, start, "end", lemma, lang, 'phrase' FROM phrases),
+cands AS (
+  SELECT lemma, lang, 'word' AS kind, fine_id, definition FROM wc
+  UNION ALL SELECT lemma, lang, 'phrase', fine_id, definition FROM pc),
+seg_tokens AS (
+  SELECT id AS segment_id, list_distinct(regexp_extract_all(lower(text), '[__WORD__]+')) AS toks,
+         substr(regexp_replace(text, '^[__WS__]+|[__WS__]+$', '', 'g'), 1, 80) AS rationale
+  FROM segments),
+scored AS (
+  SELECT m.segment_id, m.start, m."end", m.kind, c.fine_id, s.rationale,
+         coalesce(len(list_intersect(list_distinct(regexp_extract_all(lower(c.definition), '[__WORD__]+')), s.toks)), 0) AS overlap,
+         coalesce(len(list_distinct(regexp_extract_all(lower(c.definition), '[__WORD__]+'))), 0) AS n
+  FROM mentions m JOIN cands c ON c.lemma = m.lemma AND c.lang = m.lang AND c.kind = m.kind
+  JOIN seg_tokens s ON s.segment_id = m.segment_id),
+chosen AS (
+  SELECT segment_id, start, "end", kind, fine_id, CAST(overlap AS INTEGER) AS overlap,
+         CASE WHEN n > 0 THEN overlap / n ELSE 0.0 END AS textual_score, 0.0 AS visual_score,
+         rationale
+  FROM (SELECT *, row_number() OVER (PARTITION BY segment_id, start, "end", kind
+                                     ORDER BY overlap DESC, fine_id) AS rn FROM scored)
+  WHERE rn = 1)
+"""
+
+WORD_MENTIONS_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE}
+SELECT segment_id, start, "end", lemma, lang FROM words
+""")
+
+PHRASE_MENTIONS_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE}
+SELECT segment_id, start, "end", lemma, lang FROM phrases
+""")
+
+WORD_SENSE_CANDIDATES_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE}
+SELECT lemma, lang, fine_id, label, pos, definition FROM wc
+""")
+
+PHRASE_SENSE_CANDIDATES_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE}
+SELECT lemma, lang, fine_id, label, definition FROM pc
+""")
+
+UNMATCHED_TERMS_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE},
+gaps AS (
+  SELECT segment_id, start, 'word' AS kind, video_id, segment_index, lemma, lang FROM words w
+  WHERE NOT EXISTS (SELECT 1 FROM wc WHERE wc.lemma = w.lemma AND wc.lang = w.lang)
+  UNION ALL
+  SELECT segment_id, start, 'phrase', video_id, segment_index, lemma, lang FROM phrases p
+  WHERE NOT EXISTS (SELECT 1 FROM pc WHERE pc.lemma = p.lemma AND pc.lang = p.lang))
+SELECT g.*, s.text FROM gaps g JOIN segments s ON s.id = g.segment_id
+""")
+
+CHOOSE_SENSE_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE}
+SELECT segment_id, start, "end", kind, fine_id, overlap, textual_score, visual_score, rationale
+FROM chosen
+""")
+
+RULE_ANNOTATE_SQL = sql_text(f"""
+WITH {_RULE_CHAIN_CTE},
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY segment_id, fine_id, start, "end"
+                                 ORDER BY segment_id, start, kind) AS rn2 FROM chosen)
+  WHERE rn2 = 1)
+SELECT segment_id, fine_id, start AS span_start, "end" AS span_end,
+       textual_score AS textual_comprehensibility, 0.5 AS reliability_score,
+       'rule_fallback' AS detection_method
+FROM firsts f
+WHERE NOT EXISTS (
+  SELECT 1 FROM occurrences o
+  WHERE o.segment_id = f.segment_id AND o.fine_id = f.fine_id
+    AND o.evidence.span.start IS NOT DISTINCT FROM f.start
+    AND o.evidence.span."end" IS NOT DISTINCT FROM f."end")
+""")
