@@ -399,3 +399,26 @@ WHERE NOT EXISTS (
     AND o.evidence.span.start IS NOT DISTINCT FROM f.start
     AND o.evidence.span."end" IS NOT DISTINCT FROM f."end")
 """)
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+ANNOTATION_REQUESTS_SQL = f"""
+WITH v AS (SELECT video_uid, min(id) AS video_id FROM videos GROUP BY video_uid),
+r AS (
+  SELECT v.video_uid, s.id, s.segment_index, s.t_start, s.t_end, s.text,
+         (floor(s.t_start * 1000.0 + 0.5)::BIGINT + 50) // 100 AS a,
+         (floor(s.t_end * 1000.0 + 0.5)::BIGINT + 50) // 100 AS b
+  FROM segments s JOIN v ON s.video_id = v.video_id),
+k AS (SELECT * FROM (VALUES ('phrase', {_sql_literal(PROMPTS['phrase'])}),
+                            ('word', {_sql_literal(PROMPTS['word'])})) t(kind, tpl))
+SELECT video_uid, segment_index, kind, t_start, t_end, text,
+       replace(replace(replace(replace(tpl, '{{index}}', CAST(segment_index AS VARCHAR)),
+                                       '{{start}}', (a // 10) || '.' || (a % 10)),
+                               '{{end}}', (b // 10) || '.' || (b % 10)),
+               '{{text}}', text) AS prompt,
+       substr(sha256(video_uid || '|' || CAST(id AS VARCHAR) || '|' || kind), 1, 32) AS trace_id
+FROM r, k
+"""
