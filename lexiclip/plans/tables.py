@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lexiclip.operators import ledger as L
 from lexiclip.operators.segments import last_segment_end
+from lexiclip.plans import sql_text
 from lexiclip.plans.intake import DECODED_NOTICES_CTE, HLS_BUCKET, TRANSCRIPT_BUCKET
+from lexiclip.plans.transcripts import DOCUMENT_ROWS_CTE
 from lexiclip.session import run_dir
 from lexiclip.sources import asr as R
 from lexiclip.sources.events import decode_push
@@ -131,22 +133,25 @@ FROM videos v LEFT JOIN c ON c.video_id = v.id
 
 def transcript_results(docs: DataFrame) -> DataFrame:
     """Per uid, the recognition stage's result as stored: success with the
-    transcript location and duration of the latest accepted document, else
-    failure with the reason of its latest rejected document."""
+    transcript location and duration (end of the last segment in list order,
+    0.0 without segments) of the latest accepted document, else failure with
+    the reason of its latest rejected document."""
     status = R.document_status(docs)
-    latest = R.latest_accepted(status)
-    rows = R.flatten_documents(status.join(latest.select("video_uid", "output"),
-                                           ["video_uid", "output"]))
-    ok = (last_segment_end(rows.withColumn("id", F.lit(0)).withColumnRenamed("video_uid",
-                                                                             "video_id"))
-          .select(F.col("video_id").alias("video_uid"), "duration")
+    latest = R.latest_accepted(status).select("video_uid", "output")
+    rows = R.flatten_documents(status.join(latest, ["video_uid", "output"]))
+    ends = (last_segment_end(rows.where(F.col("segment_index").isNotNull())
+                             .withColumn("id", F.lit(0)).withColumnRenamed("video_uid", "video_id"))
+            .withColumnRenamed("video_id", "video_uid"))
+    ok = (latest.select("video_uid").join(ends, "video_uid", "left")
           .select("video_uid", F.lit("success").alias("status"),
                   F.concat(F.lit(f"{TRANSCRIPT_BUCKET}/"), F.col("video_uid"),
                            F.lit("/asr.json")).alias("transcript_path"),
-                  "duration", F.lit(None).cast("string").alias("error")))
+                  F.coalesce(F.col("duration"), F.lit(0.0)).alias("duration"),
+                  F.lit(None).cast("string").alias("error")))
     bad = (status.where(F.col("reason").isNotNull())
            .join(latest.select("video_uid"), "video_uid", "left_anti")
-           .groupBy("video_uid").agg(F.max_by("reason", "produced_at").alias("reason"))
+           .groupBy("video_uid")
+           .agg(F.max_by("reason", F.struct("produced_at", "reason")).alias("reason"))
            .select("video_uid", F.lit("failure").alias("status"),
                    F.lit(None).cast("string").alias("transcript_path"),
                    F.lit(None).cast("double").alias("duration"),
@@ -207,3 +212,37 @@ def job_fail(spark: SparkSession, root: str) -> DataFrame:
     failed = failures.select("video_uid").distinct()
     return (jobs.join(failed, "video_uid", "left_semi")
             .select("video_uid", "object_key", "etag", "status", "err", "finished_at"))
+
+
+STAGE_OUTCOMES_SQL = sql_text(f"""
+WITH {DOCUMENT_ROWS_CTE},
+latest AS (
+  SELECT video_uid, arg_max(output, (produced_at, output)) AS output
+  FROM docs WHERE reason IS NULL GROUP BY video_uid),
+ends AS (
+  SELECT ok.video_uid, arg_max(TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE), segment_index) AS e
+  FROM ok JOIN latest ON ok.video_uid = latest.video_uid AND ok.output = latest.output
+  GROUP BY ok.video_uid),
+asr AS (
+  SELECT l.video_uid, 'success' AS status, coalesce(e.e, 0.0) AS duration, NULL AS error
+  FROM latest l LEFT JOIN ends e ON e.video_uid = l.video_uid
+  UNION ALL
+  SELECT video_uid, 'failure', NULL, 'transcription failed: ' || arg_max(reason, (produced_at, reason))
+  FROM docs WHERE reason IS NOT NULL AND video_uid NOT IN (SELECT video_uid FROM latest)
+  GROUP BY video_uid),
+jobs AS (SELECT DISTINCT object_key, etag, video_uid, video_id FROM ingest_jobs
+         WHERE status = 'processing')
+SELECT j.object_key, j.etag, j.video_uid, j.video_id,
+       CASE WHEN a.status = 'success' THEN 'success' ELSE 'failure' END AS outcome,
+       CASE WHEN a.status = 'success' AND coalesce(v.hls_path <> '', false) THEN v.hls_path END AS hls_path,
+       CASE WHEN a.status = 'success' THEN 'gs://demo-transcripts/' || j.video_uid || '/asr.json' END
+         AS transcript_path,
+       CASE WHEN a.status = 'success' THEN a.duration END AS duration,
+       CASE WHEN a.status = 'success' THEN NULL
+            ELSE coalesce(a.error, 'transcription failed: no transcript') END AS error,
+       CASE WHEN a.status = 'success' AND NOT coalesce(v.hls_path <> '', false)
+            THEN CASE WHEN v.video_uid IS NULL THEN 'no transcode result'
+                      ELSE 'no streaming manifest' END END AS transcode_error
+FROM jobs j LEFT JOIN videos v ON v.video_uid = j.video_uid
+LEFT JOIN asr a ON a.video_uid = j.video_uid
+""")

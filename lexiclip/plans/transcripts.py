@@ -26,11 +26,12 @@ def asr_document_load(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL of document flattening: ``docs`` holds each distinct
 # (video_uid, output) with its earliest produced_at and reject reason, ``ok``
 # one row per segment of each accepted document.
-_DOCUMENT_ROWS_CTE = r"""
+DOCUMENT_ROWS_CTE = r"""
 d AS (
   SELECT video_uid, output, min(produced_at) AS produced_at FROM asr_documents GROUP BY video_uid, output),
 j AS (
-  SELECT *, coalesce(json_valid(output) AND json_type(output) = 'OBJECT', false) AS is_obj FROM d),
+  SELECT *, CASE WHEN coalesce(json_valid(output), false) THEN json_type(output) = 'OBJECT'
+                 ELSE false END AS is_obj FROM d),
 s AS (
   SELECT *, CASE WHEN is_obj THEN json_extract(output, '$.segments') END AS segs_json FROM j),
 l AS (
@@ -59,7 +60,7 @@ ok AS (
 """
 
 ASR_DOCUMENT_LOAD_SQL = sql_text(f"""
-WITH {_DOCUMENT_ROWS_CTE}
+WITH {DOCUMENT_ROWS_CTE}
 SELECT video_uid, produced_at, CAST(segment_index AS INTEGER) AS segment_index,
        TRY_CAST(json_extract_string(x, '$.start') AS DOUBLE) AS t_start,
        TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE) AS t_end,
@@ -75,7 +76,7 @@ FROM docs WHERE reason IS NOT NULL
 """)
 
 TRANSCRIPT_LOAD_SQL = sql_text(f"""
-WITH {_DOCUMENT_ROWS_CTE},
+WITH {DOCUMENT_ROWS_CTE},
 latest AS (
   SELECT video_uid, arg_max(output, (produced_at, output)) AS output
   FROM docs WHERE reason IS NULL GROUP BY video_uid),
