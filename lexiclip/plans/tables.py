@@ -246,3 +246,31 @@ SELECT j.object_key, j.etag, j.video_uid, j.video_id,
 FROM jobs j LEFT JOIN videos v ON v.video_uid = j.video_uid
 LEFT JOIN asr a ON a.video_uid = j.video_uid
 """)
+
+
+JOB_FINALIZE_SQL = f"""
+WITH o AS ({STAGE_OUTCOMES_SQL}),
+s AS (SELECT * FROM o WHERE outcome = 'success'),
+per_video AS (
+  SELECT video_id, arg_max(hls_path, (object_key, etag)) AS hls_path,
+         arg_max(duration, (object_key, etag)) AS duration
+  FROM s WHERE video_id IS NOT NULL GROUP BY video_id)
+SELECT s.object_key, s.etag, s.video_id, 'done' AS job_status,
+       CASE WHEN p.video_id IS NOT NULL THEN 'READY' ELSE v.status END AS video_status,
+       CASE WHEN p.video_id IS NOT NULL THEN coalesce(nullif(p.hls_path, ''), v.hls_path)
+            ELSE v.hls_path END AS hls_path,
+       coalesce(v.duration_seconds, p.duration) AS duration_seconds
+FROM s LEFT JOIN videos v ON v.id = s.video_id LEFT JOIN per_video p ON p.video_id = s.video_id
+"""
+
+JOB_FAIL_SQL = f"""
+WITH o AS ({STAGE_OUTCOMES_SQL}),
+f AS (SELECT video_uid, min(error) AS err FROM o WHERE outcome = 'failure' GROUP BY video_uid),
+j AS (SELECT DISTINCT * FROM ingest_jobs)
+SELECT j.video_uid, j.object_key, j.etag,
+       CASE WHEN j.status = 'processing' THEN 'error' ELSE j.status END AS status,
+       CASE WHEN j.status = 'processing' THEN f.err ELSE j.err END AS err,
+       CASE WHEN j.status = 'processing' THEN TIMESTAMPTZ '2025-07-01 00:00:00+00'
+            ELSE j.finished_at END AS finished_at
+FROM j JOIN f ON f.video_uid = j.video_uid
+"""
