@@ -422,3 +422,19 @@ SELECT video_uid, segment_index, kind, t_start, t_end, text,
        substr(sha256(video_uid || '|' || CAST(id AS VARCHAR) || '|' || kind), 1, 32) AS trace_id
 FROM r, k
 """
+
+
+ANNOTATION_METHOD_SQL = """
+WITH t AS (SELECT DISTINCT video_id FROM segments),
+m AS (
+  SELECT v.video_uid,
+         CASE WHEN regexp_extract(v.storage_path, '^gs://[^/]+/(.+)$', 1) <> ''
+                   AND t.video_id IS NOT NULL THEN 'video_and_text'
+              WHEN t.video_id IS NOT NULL THEN 'text_only'
+              ELSE 'no_shared_context' END AS mode
+  FROM videos v LEFT JOIN t ON t.video_id = v.id)
+SELECT video_uid, mode,
+       CASE mode WHEN 'video_and_text' THEN 'llm_video' WHEN 'text_only' THEN 'llm_text'
+                 ELSE 'llm_nocache' END AS detection_method
+FROM m
+"""
