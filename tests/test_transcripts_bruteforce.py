@@ -99,3 +99,54 @@ def test_transcript_load_outcomes(spark, root):
             want.append((uid, "loaded", len(rows), rows[-1][2] if rows else 0.0))
     got = [tuple(r) for r in T.transcript_load(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_segment_upsert(spark, root):
+    import datetime as dt
+    vid = {}
+    for v in spark.read.parquet(f"{root}/videos.parquet").collect():
+        vid[v.video_uid] = min(vid.get(v.video_uid, v.id), v.id)
+    latest = {}
+    for r in spark.read.parquet(f"{root}/asr_documents.parquet").collect():
+        why, rows = flatten(r.output)
+        if why is None:
+            cur = latest.get(r.video_uid)
+            if cur is None or (r.produced_at, r.output) > (cur[0], cur[1]):
+                latest[r.video_uid] = (r.produced_at, r.output, rows)
+    batch = {}
+    for uid, (_, _, rows) in latest.items():
+        if uid not in vid:
+            continue
+        for i, a, b, text, lang, speaker, _ in rows:
+            key = (vid[uid], a, text)
+            if key not in batch:
+                batch[key] = {"first": i, "lang": lang, "speaker": speaker, "last": i, "t_end": b}
+            else:
+                k = batch[key]
+                if i < k["first"]:
+                    k.update(first=i, lang=lang, speaker=speaker)
+                if i > k["last"]:
+                    k.update(last=i, t_end=b)
+    now = dt.datetime(2025, 7, 1)
+    want, stored_keys = {}, set()
+    for s in spark.read.parquet(f"{root}/segments.parquet").collect():
+        key = (s.video_id, s.t_start, s.text)
+        stored_keys.add(key)
+        if key in batch:
+            want[key] = (batch[key]["t_end"], s.lang, s.speaker, now, s.id)
+        else:
+            want[key] = (s.t_end, s.lang, s.speaker, s.updated_at, s.id)
+    for key, k in batch.items():
+        if key not in stored_keys:
+            want[key] = (k["t_end"], k["lang"], k["speaker"], now, None)
+    got = {(r.video_id, r.t_start, r.text): (r.t_end, r.lang, r.speaker, r.updated_at, r.id)
+           for r in T.segment_upsert(spark, root).collect()}
+    assert len(got) == len(want)
+    for key, w in want.items():
+        g = got[key]
+        assert g[:4] == w[:4], key
+        if w[4] is not None:
+            assert g[4] == w[4]
+    new_ids = [got[k][4] for k in want if want[k][4] is None]
+    assert len(set(new_ids)) == len(new_ids)
+    assert not set(new_ids) & {w[4] for w in want.values() if w[4] is not None}
