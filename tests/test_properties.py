@@ -97,3 +97,34 @@ def test_claim_replay_skips_what_it_started(spark):
     assert {r.decision for r in second.collect()} == {"skip"}
     assert sorted(tuple(r) for r in L.apply_claims(ledger, second).collect()) == \
         sorted(tuple(r) for r in ledger.collect())
+
+
+halves = st.integers(min_value=0, max_value=400).map(lambda n: n / 2.0)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(halves, halves), min_size=1, max_size=12),
+       st.lists(halves, max_size=15))
+def test_snap_to_cuts_equals_brute_force(spark, bounds, cut_list):
+    from lexiclip.operators import scenes as S
+    scenes = spark.createDataFrame(
+        [("e", "e.srt", i + 1, min(a, b), max(a, b), "t") for i, (a, b) in enumerate(bounds)],
+        "episode_path string, path string, scene_no int, start double, end double, title string")
+    cuts = spark.createDataFrame([("e", i, c) for i, c in enumerate(cut_list)],
+                                 "episode_path string, frame_no int, cut_s double")
+
+    def nearest(v):
+        near = [c for c in cut_list if abs(c - v) <= 5.0]
+        return min(near, key=lambda c: (abs(c - v), c)) if near else v
+
+    got = {r.scene_no: (r.start, r.end, r.collapsed)
+           for r in S.snap_to_cuts(scenes, cuts, keys=("episode_path", "path", "scene_no"))
+           .collect()}
+    for i, (a, b) in enumerate(bounds):
+        lo, hi = nearest(min(a, b)), nearest(max(a, b))
+        assert got[i + 1] == (lo, hi, lo == hi)
+    inner = {r.scene_no: list(r.cuts)
+             for r in S.inner_cuts(scenes, cuts, keys=("episode_path", "path", "scene_no"))
+             .collect()}
+    for i, (a, b) in enumerate(bounds):
+        assert inner[i + 1] == sorted(c for c in cut_list if min(a, b) < c < max(a, b))
