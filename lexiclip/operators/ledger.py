@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiclip.operators.ordered import dense_ids
+
 JOB_KEY = ("object_key", "etag")
 PROCESSING_TIMEOUT_S = 3600
 
@@ -103,14 +105,15 @@ def get_or_create_videos(videos: DataFrame, events: DataFrame, now: str,
                          next_id: int) -> DataFrame:
     """Every stored video plus one new ``PROCESSING`` row per unknown uid.
 
-    The result has the videos columns and ``is_new``.  New rows get ids from
-    ``next_id`` up (unique, never an existing id, not dense) and
+    The result has the videos columns and ``is_new``.  New rows get ids
+    ``next_id, next_id + 1, ...`` in uid order and
     ``storage_path = gs://{bucket}/{object_name}`` of the uid's first event.
     """
     firsts = first_event_per_uid(events)
-    new = firsts.join(videos.select("video_uid"), "video_uid", "left_anti")
+    new = dense_ids(firsts.join(videos.select("video_uid"), "video_uid", "left_anti"),
+                    ["video_uid"], next_id, name="_new_id")
     new_rows = new.select(
-        *[(F.lit(next_id) + F.monotonically_increasing_id()).alias(c) if c == "id"
+        *[F.col("_new_id").alias(c) if c == "id"
           else F.col("video_uid") if c == "video_uid"
           else F.lit("PROCESSING").alias(c) if c == "status"
           else F.concat(F.lit("gs://"), F.col("bucket"), F.lit("/"), F.col("object_name"))

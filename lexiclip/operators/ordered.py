@@ -65,3 +65,29 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], bucket: Column,
     return (d.join(offsets, [*keys, "_b"])
              .withColumn(name, (F.col("_off") + F.col("_local") - 1 + start).cast("int"))
              .drop("_b", "_local", "_off"))
+
+
+def dense_ids(df: DataFrame, order: Sequence[str], start: int, name: str = "id",
+              partitions: int | None = None) -> DataFrame:
+    """Number the rows ``start, start + 1, ...`` in ``order`` (a total order).
+
+    Rows are range-partitioned on ``order`` and sorted within each range, so
+    no window runs over all rows in one task; only the row count of each
+    range (one number per partition) reaches the driver, to turn positions
+    within a range into global numbers.  The same input always gets the same
+    numbers.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, count in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += count
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
+    return (tagged.withColumn(name, (F.lit(start) + offset + F.col("_pos")).cast("long"))
+            .drop("_pid", "_pos"))

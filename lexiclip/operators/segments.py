@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiclip.operators.ordered import dense_ids
+
 SEGMENT_KEY = ("video_id", "t_start", "text")
 
 
@@ -26,8 +28,8 @@ def upsert(stored: DataFrame, batch: DataFrame, now: str, next_id: int) -> DataF
     """The new segments table.
 
     Existing keys keep id, index, lang, speaker and meta and take the batch's
-    t_end; new keys get ids from ``next_id`` up (unique, not dense).  Stored
-    keys absent from the batch are unchanged.
+    t_end; new keys get ids ``next_id, next_id + 1, ...`` in key order.
+    Stored keys absent from the batch are unchanged.
     """
     folded = fold_batch(batch).alias("b")
     keys = [F.col(f"b.{k}") == F.col(f"s.{k}") for k in SEGMENT_KEY]
@@ -38,10 +40,11 @@ def upsert(stored: DataFrame, batch: DataFrame, now: str, next_id: int) -> DataF
                .select(*[F.col(f"b.t_end").alias("t_end") if c == "t_end"
                          else (stamp.alias(c) if c == "updated_at" else F.col(f"s.{c}"))
                          for c in stored.columns]))
-    new = (folded.join(s, keys, "left_anti")
-           .select(*[(F.lit(next_id) + F.monotonically_increasing_id()).alias("id")
-                     if c == "id" else (stamp.alias(c) if c == "updated_at" else F.col(c))
-                     for c in stored.columns]))
+    new = dense_ids(folded.join(s, keys, "left_anti").select(*folded.columns),
+                    list(SEGMENT_KEY), next_id, name="_new_id")
+    new = new.select(*[F.col("_new_id").alias("id") if c == "id"
+                       else (stamp.alias(c) if c == "updated_at" else F.col(c))
+                       for c in stored.columns])
     return untouched.unionByName(updated).unionByName(new)
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lexiclip.operators import ledger as L
 from lexiclip.operators.segments import last_segment_end
 from lexiclip.plans import sql_text
-from lexiclip.plans.intake import DECODED_NOTICES_CTE, HLS_BUCKET, TRANSCRIPT_BUCKET
+from lexiclip.plans.intake import (
+    DECODED_NOTICES_CTE, HLS_BUCKET, TRANSCRIPT_BUCKET, VIDEO_UID_SQL_EXPR,
+)
 from lexiclip.plans.transcripts import DOCUMENT_ROWS_CTE
 from lexiclip.session import run_dir
 from lexiclip.sources import asr as R
@@ -274,3 +276,21 @@ SELECT j.video_uid, j.object_key, j.etag,
             ELSE j.finished_at END AS finished_at
 FROM j JOIN f ON f.video_uid = j.video_uid
 """
+
+
+VIDEO_GET_OR_CREATE_SQL = f"""
+WITH {DECODED_NOTICES_CTE},
+acc AS (
+  SELECT {VIDEO_UID_SQL_EXPR} AS video_uid, bucket, object_name, received_at, message_id
+  FROM decoded_notices WHERE reject_reason IS NULL),
+firsts AS (
+  SELECT video_uid, arg_min('gs://' || bucket || '/' || object_name, (received_at, message_id)) AS storage_path
+  FROM acc GROUP BY video_uid),
+new AS (
+  SELECT video_uid, storage_path,
+         (SELECT coalesce(max(id), 0) + 1 FROM videos) + row_number() OVER (ORDER BY video_uid) - 1 AS id
+  FROM firsts WHERE video_uid NOT IN (SELECT video_uid FROM videos))
+SELECT video_uid, id, status, storage_path, false AS is_new FROM videos
+UNION ALL
+SELECT video_uid, id::BIGINT, 'PROCESSING', storage_path, true FROM new
+"""

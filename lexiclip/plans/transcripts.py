@@ -222,3 +222,40 @@ def transcript_load(spark: SparkSession, root: str) -> DataFrame:
                     F.when(loaded_now, F.coalesce("segments_in", F.lit(0)))
                      .otherwise(F.lit(0)).cast("long").alias("segments_in"),
                     F.when(loaded_now, F.coalesce("_end", F.lit(0.0))).alias("duration")))
+
+
+SEGMENT_UPSERT_SQL = sql_text(f"""
+WITH {DOCUMENT_ROWS_CTE},
+latest AS (
+  SELECT video_uid, arg_max(output, (produced_at, output)) AS output
+  FROM docs WHERE reason IS NULL GROUP BY video_uid),
+vid AS (SELECT video_uid, min(id) AS video_id FROM videos GROUP BY video_uid),
+b AS (
+  SELECT vid.video_id, ok.segment_index,
+         TRY_CAST(json_extract_string(x, '$.start') AS DOUBLE) AS t_start,
+         TRY_CAST(json_extract_string(x, '$.end') AS DOUBLE) AS t_end,
+         regexp_replace(json_extract_string(x, '$.text'), '^[__WS__]+|[__WS__]+$', '', 'g') AS text,
+         coalesce(json_extract_string(x, '$.language'), 'en') AS lang,
+         json_extract_string(x, '$.speaker') AS speaker
+  FROM ok JOIN latest ON ok.video_uid = latest.video_uid AND ok.output = latest.output
+  JOIN vid ON vid.video_uid = ok.video_uid),
+folded AS (
+  SELECT video_id, t_start, text,
+         arg_min({{'lang': lang, 'speaker': speaker}}, segment_index) AS f,
+         arg_max({{'t_end': t_end}}, segment_index) AS l
+  FROM b GROUP BY video_id, t_start, text),
+next_id AS (SELECT coalesce(max(id), 0) + 1 AS n FROM segments)
+SELECT s.video_id, s.t_start, s.text, s.id, coalesce(f.l.t_end, s.t_end) AS t_end, s.lang,
+       s.speaker,
+       CASE WHEN f.video_id IS NULL THEN s.updated_at
+            ELSE TIMESTAMPTZ '2025-07-01 00:00:00+00' END AS updated_at
+FROM segments s LEFT JOIN folded f
+  ON f.video_id = s.video_id AND f.t_start = s.t_start AND f.text = s.text
+UNION ALL
+SELECT f.video_id, f.t_start, f.text,
+       (SELECT n FROM next_id) + row_number() OVER (ORDER BY f.video_id, f.t_start, f.text) - 1,
+       f.l.t_end, f.f.lang, f.f.speaker, TIMESTAMPTZ '2025-07-01 00:00:00+00'
+FROM folded f
+WHERE NOT EXISTS (SELECT 1 FROM segments s
+                  WHERE s.video_id = f.video_id AND s.t_start = f.t_start AND s.text = f.text)
+""")
