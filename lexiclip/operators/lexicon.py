@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclip.functions.codes import pos_code, unit_key
+from lexiclip.operators.ordered import dense_ids
 from lexiclip.functions.text import TOKEN_RE, WORD_CHAR, strip_ws
 
 PIECE_RE = f"[^{WORD_CHAR}]*[{WORD_CHAR}]+"
@@ -171,7 +172,7 @@ def create_units(fine_units: DataFrame, proposals: DataFrame, now: str,
     ``pending`` unit from its first proposal (by video uid, then lemma):
     label = lemma, POS as a one-letter code, provenance in ``meta``
     (``created_by``, ``video_uid``, ``proposed_pos``, ``created_at``).  New
-    ids count up from ``next_id`` (unique, not dense).  Pending units can be
+    ids are ``next_id, next_id + 1, ...`` in key order.  Pending units can be
     annotated at once but are not candidates until they become active.
     Returns the lexicon with an ``is_new`` flag.
     """
@@ -186,8 +187,9 @@ def create_units(fine_units: DataFrame, proposals: DataFrame, now: str,
     meta = F.to_json(F.struct(F.col("model").alias("created_by"), F.col("video_uid"),
                               F.col("pos").alias("proposed_pos"),
                               F.lit(now).alias("created_at")), {"ignoreNullFields": "false"})
+    new = dense_ids(new, ["external_key"], next_id, name="_new_id")
     new_rows = new.select(
-        (F.lit(next_id) + F.monotonically_increasing_id()).alias("id"), "kind",
+        F.col("_new_id").alias("id"), "kind",
         F.col("lemma").alias("label"), "lang", pos_code(F.col("pos")).alias("pos"),
         F.col("definition").alias("def"), meta.alias("meta"), F.lit("pending").alias("status"),
         "external_key", F.lit(True).alias("is_new"))
