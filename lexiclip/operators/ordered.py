@@ -74,13 +74,18 @@ def dense_ids(df: DataFrame, order: Sequence[str], start: int, name: str = "id",
     Rows are range-partitioned on ``order`` and sorted within each range, so
     no window runs over all rows in one task; only the row count of each
     range (one number per partition) reaches the driver, to turn positions
-    within a range into global numbers.  The same input always gets the same
-    numbers.
+    within a range into global numbers.  The numbers are dense and follow
+    ``order`` whatever the partitioning.
     """
+    from lexiclip.session import shared_dir
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed, so the counts and the numbers come from one materialized
+    # assignment of rows to ranges (a recomputation could sample other bounds).
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+              .checkpoint(eager=True))
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, count in counts:

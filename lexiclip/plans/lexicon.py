@@ -281,7 +281,7 @@ def propose_units(spark: SparkSession, root: str, proposals: DataFrame) -> DataF
 # Reference SQL of the rule-based annotator.  ``words`` holds one row per
 # token with its code-point span, ``phrases`` the two-token lexicon phrases,
 # ``wc``/``pc`` the candidate senses, ``chosen`` one sense per mention.
-_RULE_CHAIN_CTE = r"""
+RULE_CHAIN_CTE = r"""
 pieces AS (
   SELECT id AS segment_id, video_id, segment_index, text, coalesce(lower(lang), 'en') AS lang,
          regexp_extract_all(text, '[^__WORD__]*[__WORD__]+') AS ps
@@ -346,27 +346,27 @@ chosen AS (
 """
 
 WORD_MENTIONS_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE}
+WITH {RULE_CHAIN_CTE}
 SELECT segment_id, start, "end", lemma, lang FROM words
 """)
 
 PHRASE_MENTIONS_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE}
+WITH {RULE_CHAIN_CTE}
 SELECT segment_id, start, "end", lemma, lang FROM phrases
 """)
 
 WORD_SENSE_CANDIDATES_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE}
+WITH {RULE_CHAIN_CTE}
 SELECT lemma, lang, fine_id, label, pos, definition FROM wc
 """)
 
 PHRASE_SENSE_CANDIDATES_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE}
+WITH {RULE_CHAIN_CTE}
 SELECT lemma, lang, fine_id, label, definition FROM pc
 """)
 
 UNMATCHED_TERMS_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE},
+WITH {RULE_CHAIN_CTE},
 gaps AS (
   SELECT segment_id, start, 'word' AS kind, video_id, segment_index, lemma, lang FROM words w
   WHERE NOT EXISTS (SELECT 1 FROM wc WHERE wc.lemma = w.lemma AND wc.lang = w.lang)
@@ -377,13 +377,13 @@ SELECT g.*, s.text FROM gaps g JOIN segments s ON s.id = g.segment_id
 """)
 
 CHOOSE_SENSE_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE}
+WITH {RULE_CHAIN_CTE}
 SELECT segment_id, start, "end", kind, fine_id, overlap, textual_score, visual_score, rationale
 FROM chosen
 """)
 
 RULE_ANNOTATE_SQL = sql_text(f"""
-WITH {_RULE_CHAIN_CTE},
+WITH {RULE_CHAIN_CTE},
 firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY segment_id, fine_id, start, "end"

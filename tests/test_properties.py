@@ -128,3 +128,12 @@ def test_snap_to_cuts_equals_brute_force(spark, bounds, cut_list):
              .collect()}
     for i, (a, b) in enumerate(bounds):
         assert inner[i + 1] == sorted(c for c in cut_list if min(a, b) < c < max(a, b))
+
+
+def test_dense_ids_are_dense_and_follow_the_order(spark):
+    from lexiclip.operators.ordered import dense_ids
+    df = (spark.range(0, 5000).selectExpr("CAST(id * 7919 % 5000 AS STRING) AS k")
+          .repartition(13))
+    got = [(r.k, r.id) for r in dense_ids(df, ["k"], 100, partitions=7).collect()]
+    keys = sorted(k for k, _ in got)
+    assert sorted(got, key=lambda t: t[1]) == [(k, 100 + i) for i, k in enumerate(keys)]
