@@ -137,3 +137,29 @@ def test_dense_ids_are_dense_and_follow_the_order(spark):
     got = [(r.k, r.id) for r in dense_ids(df, ["k"], 100, partitions=7).collect()]
     keys = sorted(k for k, _ in got)
     assert sorted(got, key=lambda t: t[1]) == [(k, 100 + i) for i, k in enumerate(keys)]
+
+
+def _clock(ms):
+    return f"{ms // 3600000:02d}:{ms // 60000 % 60:02d}:{ms // 1000 % 60:02d},{ms % 1000:03d}"
+
+
+block = st.tuples(
+    st.sampled_from(["1", " 7 ", "x", ""]),
+    st.integers(min_value=0, max_value=90_000_000), st.integers(min_value=0, max_value=5000),
+    st.sampled_from([" --> ", " -> "]),
+    st.lists(st.text(alphabet="ab <i>/-é", max_size=8), max_size=3))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(block, max_size=8), st.booleans(), st.sampled_from(["\n", "\r\n", "\r"]))
+def test_subtitle_parse_equals_plain_python(spark, blocks, bom, eol):
+    from lexiclip.sources import subtitles as U
+    from test_scenes_bruteforce import parse
+    parts = []
+    for number, start, length, arrow, lines in blocks:
+        times = f"{_clock(start)}{arrow}{_clock(start + length)}"
+        parts.append(eol.join([number, times, *lines]))
+    text = ("﻿" if bom else "") + (eol + eol).join(parts)
+    files = spark.createDataFrame([("f.srt", text)], "path string, value string")
+    got = [tuple(r)[1:] for r in U.read_cues(files).orderBy("cue_no").collect()]
+    assert got == parse(text)
