@@ -67,6 +67,10 @@ COLUMNS = [c.split()[0] for c in TRANSITION_SCHEMA.split(", ")]
 def _run_events(key, events: pd.DataFrame, state, timeout_s: int):
     """Apply one key's events, in time order, to its state.  Returns the
     transition rows and the new state."""
+    # Stored ledger copies of one key are identical: load the state once.
+    is_ledger = events["kind"] == "ledger"
+    events = pd.concat([events[is_ledger].drop_duplicates(
+        subset=["status", "retry_count", "started_at", "err"]), events[~is_ledger]])
     events = events.assign(_order=events["kind"].map(EVENT_ORDER).fillna(9))
     events = events.sort_values(["at", "_order"], kind="stable")
     status, retries, started, err, uid = state or (None, 0, None, None, None)

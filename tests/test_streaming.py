@@ -153,3 +153,15 @@ def test_dedup_within_horizon_passes_each_version_once_per_horizon(spark, scratc
     q.awaitTermination()
     got = sorted((r.object_name, r.etag) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("o", "E"), ("o", "e"), ("p", "e")]
+
+
+def test_job_transitions_load_ledger_copies_once(spark):
+    t0 = dt.datetime(2025, 3, 1)
+    copy = event("a", "ledger", dt.datetime(1970, 1, 1), "done", 1, t0, None)
+    events = spark.createDataFrame([copy, copy, event("a", "arrival", t0)],
+                                   "object_key string, etag string, kind string, at timestamp, "
+                                   "video_uid string, status string, retry_count int, "
+                                   "started_at timestamp, err string")
+    got = [(r.event_kind, r.decision) for r in job_transitions(events).orderBy("event_at")
+           .collect()]
+    assert got == [("ledger", "load"), ("arrival", "skip")]
