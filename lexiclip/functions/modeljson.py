@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexiclip.functions.text import strip_ws
 
-FENCED_OBJECT_RE = r"(?s)```(?:json)?\s*(\{.*?\})\s*```"
+FENCE = "```"
 INTEGRAL_TYPES_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 NUMERIC_TYPES_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)$"
 INTEGER_TEXT_RE = r"^-?[0-9]+$"
@@ -21,13 +21,15 @@ INTEGER_TEXT_RE = r"^-?[0-9]+$"
 def recover_json(reply: Column) -> Column:
     """The JSON object text inside a model reply.
 
-    The first fenced ``{...}`` block wins; otherwise fences are removed.  The
+    The first part between fences that is an object wins; otherwise fences are removed.  The
     result is trimmed and, unless it already starts with '{' and ends with
     '}', cut from the first '{' to the last '}'.
     """
-    fenced = F.regexp_extract(reply, FENCED_OBJECT_RE, 1)
+    between = F.filter(F.split(reply, FENCE), lambda part, i: i % 2 == 1)
+    bodies = F.transform(between, lambda part: strip_ws(F.regexp_replace(part, "^json", "")))
+    fenced = F.get(F.filter(bodies, lambda b: b.startswith("{") & b.endswith("}")), F.lit(0))
     unfenced = F.regexp_replace(F.regexp_replace(reply, "```json", ""), "```", "")
-    text = strip_ws(F.when(reply.contains("```") & (fenced != ""), fenced)
+    text = strip_ws(F.when(fenced.isNotNull(), fenced)
                      .when(reply.contains("```"), unfenced)
                      .otherwise(reply))
     first = F.instr(text, "{")
@@ -44,7 +46,11 @@ def annotation_list(text: Column) -> tuple[Column, Column]:
     is_list = F.coalesce(
         F.schema_of_variant(F.try_variant_get(v, "$.annotations", "variant")).startswith("ARRAY"),
         F.lit(False))
-    elements = F.from_json(text, "struct<annotations: array<string>>")["annotations"]
+    raw = F.from_json(text, "struct<annotations: array<string>>")["annotations"]
+    typed = F.from_json(text, "struct<annotations: array<variant>>")["annotations"]
+    # Read as text, a string loses its quotes and a null vanishes; both are written out again.
+    elements = F.zip_with(raw, typed, lambda r, v: F.when(
+        r.isNull() | (F.schema_of_variant(v) == "STRING"), F.coalesce(F.to_json(v), F.lit("null"))).otherwise(r))
     return is_list, elements
 
 

@@ -6,6 +6,8 @@ engines agree on what white space, a word character and a vowel are.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ WHITE_SPACE = (r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 # A word character: a Unicode letter or number.
 WORD_CHAR = r"\p{L}\p{N}"
 TOKEN_RE = f"[{WORD_CHAR}]+"
-# Vowels for syllable counting: a e i o u y and their accented lower-case forms.
-VOWELS = "aeiouyàáâãäåèéêëìíîïòóôõöùúûüýÿāēīōū"
+# Vowels for syllable counting: a e i o u y and their accented lower-case forms,
+# which are the letters that decompose into one of them and marks.
+VOWELS = "aeiouy" + "".join(
+    c for c in map(chr, range(0xC0, 0x2000))
+    if c.islower() and len(d := unicodedata.normalize("NFD", c)) > 1 and d[0] in "aeiouy")
 SENTENCE_END_RE = "[.!?]+"
 
 

@@ -20,7 +20,7 @@ def _alert(level: str, category: str, video_uid: Column, segment_index: Column,
             video_uid.cast("string").alias("video_uid"),
             segment_index.cast("int").alias("segment_index"),
             subject.cast("string").alias("subject"),
-            F.to_json(F.struct(*context)).alias("context")]
+            F.to_json(F.struct(*context), {"ignoreNullFields": "false"}).alias("context")]
 
 
 def missing_phrase_alerts(misses: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def missing_phrase_alerts(misses: DataFrame) -> DataFrame:
 
 
 def missing_word_alerts(misses: DataFrame) -> DataFrame:
-    """INFO per word with no lexicon sense, with its part of speech."""
+    """INFO per word with no lexicon sense, with its part of speech (NULL where none is known)."""
     return misses.select(*_alert(
         "INFO", "missing_word", F.col("video_uid"), F.col("segment_index"), F.col("lemma"),
         F.col("lang"), F.col("pos"), F.col("text")))

@@ -87,16 +87,17 @@ def validate(parsed: DataFrame, segments: DataFrame, videos: DataFrame) -> DataF
         F.when(J.is_integer(v, raw, "$.segment_index"), typed("$.segment_index", "int"))
          .alias("ann_index"),
         typed("$.fine_id", "bigint").alias("fine_id"),
-        typed("$.span.start", "int").alias("span_start"),
-        typed("$.span.end", "int").alias("span_end"),
+        typed("$.span.start", "bigint").alias("_start"),
+        typed("$.span.end", "bigint").alias("_end"),
         typed("$.rationale", "string").alias("rationale"),
         typed("$.visual_comprehensibility", "double").alias("visual_comprehensibility"),
         typed("$.textual_comprehensibility", "double").alias("textual_comprehensibility"),
         F.when(J.is_number(v, "$.score"), typed("$.score", "double")).alias("score")))
     lookup = segment_lookup(segments, videos).withColumnRenamed("segment_index", "ann_index")
     joined = typed_rows.join(lookup, ["video_uid", "ann_index"], "left")
-    in_range = ((F.col("span_start") >= 0) & (F.col("span_start") < F.col("span_end"))
-                & (F.col("span_end") <= F.col("text_len")))
+    # An end that no bigint holds is NULL, and out of range like any other too large one.
+    in_range = F.coalesce((F.col("_start") >= 0) & (F.col("_start") < F.col("_end"))
+                          & (F.col("_end") <= F.col("text_len")), F.lit(False))
     reason = (F.when(~F.col("_has_all"), F.lit("missing_key"))
                .when(~F.col("_int_index"), F.lit("bad_index"))
                .when(~F.col("_int_unit"), F.lit("bad_fine_id"))
@@ -107,8 +108,10 @@ def validate(parsed: DataFrame, segments: DataFrame, videos: DataFrame) -> DataF
                .when(~F.col("_ok_rationale"), F.lit("bad_rationale")))
     return (joined.withColumn("reason", reason)
                   .withColumn("valid", F.col("reason").isNull())
+                  .withColumn("span_start", F.col("_start").try_cast("int"))
+                  .withColumn("span_end", F.col("_end").try_cast("int"))
                   .drop("_has_all", "_int_index", "_int_unit", "_ok_visual", "_ok_textual",
-                        "_int_span", "_ok_rationale", "text_len"))
+                        "_int_span", "_ok_rationale", "text_len", "_start", "_end"))
 
 
 def resolve(validated: DataFrame) -> DataFrame:

@@ -172,8 +172,9 @@ def combine_stage_outcomes(jobs: DataFrame, transcodes: DataFrame,
 
     ``transcodes``: ``video_uid, status, hls_path, error_message``;
     ``transcripts``: ``video_uid, status, transcript_path, duration, error``.
-    A failed or missing transcript is fatal (``outcome = 'failure'`` with its
-    error); a failed or missing transcode only leaves ``hls_path`` NULL.
+    A failed transcript is fatal (``outcome = 'failure'`` with its error); a
+    missing one leaves the job ``pending``.  A failed or missing transcode only
+    leaves ``hls_path`` NULL.
     """
     t = transcodes.select("video_uid", F.col("status").alias("_tc_status"),
                           F.col("hls_path").alias("_hls"),
@@ -181,15 +182,16 @@ def combine_stage_outcomes(jobs: DataFrame, transcodes: DataFrame,
     a = transcripts.select("video_uid", F.col("status").alias("_asr_status"),
                            "transcript_path", "duration", F.col("error").alias("_asr_error"))
     asr_ok = F.coalesce(F.col("_asr_status") == "success", F.lit(False))
+    asr_bad = F.coalesce(F.col("_asr_status") != "success", F.lit(False))
     tc_ok = F.coalesce(F.col("_tc_status") == "success", F.lit(False))
     return (jobs.join(t, "video_uid", "left").join(a, "video_uid", "left")
             .select("object_key", "etag", "video_uid", "video_id",
-                    F.when(asr_ok, "success").otherwise("failure").alias("outcome"),
+                    F.when(asr_ok, "success").when(asr_bad, "failure").otherwise("pending")
+                     .alias("outcome"),
                     F.when(asr_ok & tc_ok, F.col("_hls")).alias("hls_path"),
                     F.when(asr_ok, F.col("transcript_path")).alias("transcript_path"),
                     F.when(asr_ok, F.col("duration")).alias("duration"),
-                    F.when(~asr_ok, F.coalesce(F.col("_asr_error"),
-                                               F.lit("transcription failed: no transcript")))
+                    F.when(asr_bad, F.coalesce(F.col("_asr_error"), F.lit("transcription failed")))
                      .alias("error"),
                     F.when(asr_ok & ~tc_ok,
                            F.coalesce(F.col("transcode_error"), F.lit("no transcode result")))

@@ -206,8 +206,12 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
          .withColumnRenamed("video_id", "_vid"),
         F.col("video_id") == F.col("_vid"), "left")
     phrases = missing_phrase_alerts(misses.where(F.col("kind") == "phrase"))
-    words = missing_word_alerts(misses.where(F.col("kind") == "word")
-                                .withColumn("pos", F.lit(None).cast("string")))
+    # A word without an active sense may have been proposed already, with its part of speech.
+    proposed = (read_table(spark, root, "fine_units").where(F.col("status") == "pending")
+                .groupBy(F.lower(F.trim("label")).alias("lemma"), F.lower("lang").alias("lang"))
+                .agg(F.min("pos").alias("pos")))
+    words = missing_word_alerts(misses.where(F.col("kind") == "word").drop("pos")
+                                .join(proposed, ["lemma", "lang"], "left"))
     failed = (N.parse_responses(read_table(spark, root, "annotation_responses"))
               .where(F.col("outcome") == "invalid")
               .select("video_uid", "segment_index",

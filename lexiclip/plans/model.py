@@ -156,16 +156,19 @@ UNION ALL SELECT 'n_test', n::DOUBLE FROM ev
 """
 
 
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_features_csv(features: DataFrame, path: str) -> None:
     """Headed CSV files, one column per feature."""
     features.select(*FEATURE_SCHEMA.fieldNames()).write.mode("overwrite") \
-        .option("header", True).csv(path)
+        .option("header", True).options(**_KEEP_SPACES).csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
     """Feature rows from headed CSV files, with fixed types."""
     return spark.read.schema(FEATURE_SCHEMA).option("header", True) \
-        .option("enforceSchema", False).csv(path)
+        .option("enforceSchema", False).options(**_KEEP_SPACES).csv(path)
 
 
 def features_csv(spark: SparkSession, root: str) -> DataFrame:

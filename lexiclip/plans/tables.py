@@ -235,13 +235,12 @@ asr AS (
 jobs AS (SELECT DISTINCT object_key, etag, video_uid, video_id FROM ingest_jobs
          WHERE status = 'processing')
 SELECT j.object_key, j.etag, j.video_uid, j.video_id,
-       CASE WHEN a.status = 'success' THEN 'success' ELSE 'failure' END AS outcome,
+       coalesce(a.status, 'pending') AS outcome,
        CASE WHEN a.status = 'success' AND coalesce(v.hls_path <> '', false) THEN v.hls_path END AS hls_path,
        CASE WHEN a.status = 'success' THEN 'gs://demo-transcripts/' || j.video_uid || '/asr.json' END
          AS transcript_path,
        CASE WHEN a.status = 'success' THEN a.duration END AS duration,
-       CASE WHEN a.status = 'success' THEN NULL
-            ELSE coalesce(a.error, 'transcription failed: no transcript') END AS error,
+       a.error,
        CASE WHEN a.status = 'success' AND NOT coalesce(v.hls_path <> '', false)
             THEN CASE WHEN v.video_uid IS NULL THEN 'no transcode result'
                       ELSE 'no streaming manifest' END END AS transcode_error

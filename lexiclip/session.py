@@ -7,7 +7,6 @@ can reach, so written tables survive lost executors and cut long lineages.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,27 +61,18 @@ def build_session(master: str = "local[*]", app: str = "lexiclip",
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder; on a
-    cluster a machine-local folder would be invisible to other executors, so
-    the setting is required there.
+    Where neither is set, a folder in the session's warehouse is used, which
+    every executor can reach as well.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder before running lexiclip jobs")
-        value = tempfile.mkdtemp(prefix="lexiclip-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

@@ -17,6 +17,10 @@ from lexiclip.operators.ordered import index_bucket, ordered_positions, ordered_
 NUMERIC_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)$"
 
 
+# A number as text; a cast alone would also take the suffixes of numeric literals.
+NUMBER_TEXT_RE = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
 def _get(s: Column, key: str, t: str = "variant") -> Column:
     return F.try_variant_get(s, f"$.{key}", t)
 
@@ -25,7 +29,8 @@ def _number(s: Column, key: str) -> Column:
     """The value as a double when it is a number or a numeric string."""
     kind = F.schema_of_variant(_get(s, key))
     return (F.when(kind.rlike(NUMERIC_RE), _get(s, key, "double"))
-             .when(kind == "STRING", _get(s, key, "string").try_cast("double")))
+             .when((kind == "STRING") & _get(s, key, "string").rlike(NUMBER_TEXT_RE),
+                   _get(s, key, "string").try_cast("double")))
 
 
 def _missing(s: Column) -> Column:
@@ -36,10 +41,17 @@ def _bad_number(s: Column) -> Column:
     return _number(s, "start").isNull() | _number(s, "end").isNull()
 
 
-def _reason(v: Column) -> Column:
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    has_key = _get(v, "segments").isNotNull()
-    segs = F.try_variant_get(v, "$.segments", "array<variant>")
+def _segments(output: Column) -> Column:
+    """The document's segments as variants.  Only single segments become
+    variants, whose size is limited, so a document may be as long as it likes."""
+    return F.from_json(output, "struct<segments: array<variant>>")["segments"]
+
+
+def _reason(output: Column) -> Column:
+    top = F.from_json(output, "map<string,string>")
+    is_obj = top.isNotNull()
+    has_key = F.coalesce(F.map_contains_key(top, "segments"), F.lit(False))
+    segs = _segments(output)
     return (F.when(~is_obj, F.lit("not_json"))
              .when(has_key & (F.coalesce(F.size(segs), F.lit(0)) == 0), F.lit("empty"))
              .when(has_key & F.exists(segs, _missing), F.lit("missing_field"))
@@ -50,15 +62,13 @@ def document_status(docs: DataFrame) -> DataFrame:
     """One row per distinct (uid, output): its earliest produced_at and the
     reason it is rejected (NULL when accepted)."""
     return (docs.groupBy("video_uid", "output").agg(F.min("produced_at").alias("produced_at"))
-            .withColumn("reason", _reason(F.try_parse_json(F.col("output")))))
+            .withColumn("reason", _reason(F.col("output"))))
 
 
 def flatten_documents(status: DataFrame) -> DataFrame:
     """One row per segment of each accepted document, or one row with the
     reason of each rejected document (``document_status`` rows in)."""
-    v = F.try_parse_json(F.col("output"))
-    segs = F.coalesce(F.try_variant_get(v, "$.segments", "array<variant>"),
-                      F.array().cast("array<variant>"))
+    segs = F.coalesce(_segments(F.col("output")), F.array().cast("array<variant>"))
     accepted = F.col("reason").isNull()
     seg_struct = F.transform(
         F.when(accepted, segs).otherwise(F.array().cast("array<variant>")),
@@ -116,7 +126,7 @@ def write_vtt(vtt: DataFrame, path: str) -> None:
 
 def read_vtt(spark, path: str) -> DataFrame:
     """(video_uid, vtt) from a folder written by ``write_vtt``."""
-    return (spark.read.text(path, wholetext=True)
+    return (spark.read.schema("value string, video_uid string").text(path, wholetext=True)
             .select("video_uid", F.col("value").alias("vtt")))
 
 

@@ -115,14 +115,6 @@ class IngestTables:
         (rows.select(TABLES[name].fieldNames()).write.mode("overwrite")
          .parquet(f"{self.out}/delta/{name}/batch_id={batch_id}"))
 
-    def earlier_versions(self, before: int) -> DataFrame:
-        try:
-            log = self.spark.read.parquet(f"{self.out}/versions")
-        except Exception as exc:  # no batch written yet
-            if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], "object_name string, etag string")
-            raise
-        return log.where(F.col("batch_id") < before).select(*VERSION_KEY)
 
 
 def _next_id(df: DataFrame) -> int:
@@ -146,17 +138,17 @@ def process_batch(spark: SparkSession, t: IngestTables, notices: DataFrame, batc
     versions = first_per_version(accepted_rows(decoded))
     versions.write.mode("overwrite").parquet(f"{out}/versions/batch_id={batch_id}")
     versions = spark.read.parquet(f"{out}/versions/batch_id={batch_id}")
-    new = versions.join(t.earlier_versions(batch_id), list(VERSION_KEY), "left_anti")
 
-    # Claim each new version against the ledger.
+    # The ledger decides about redeliveries: finished and running versions are
+    # skipped, failed, queued and stale ones run again.
     jobs = t.current("ingest_jobs", batch_id)
-    incoming = new.select(F.col("object_name").alias("object_key"), "etag", "video_uid")
+    incoming = versions.select(F.col("object_name").alias("object_key"), "etag", "video_uid")
     decisions = keep(L.claim_decisions(jobs, incoming, now), "decisions")
     run = decisions.where(F.col("decision") == "run")
 
     # Make sure each running uid has a video row.
     videos = t.current("videos", batch_id)
-    firsts = new.join(run.select(F.col("object_key").alias("object_name"), "etag"),
+    firsts = versions.join(run.select(F.col("object_key").alias("object_name"), "etag"),
                       list(VERSION_KEY), "left_semi")
     with_new = keep(L.get_or_create_videos(videos, firsts, now, _next_id(videos)), "videos")
     ids = video_ids(with_new.drop("is_new"))

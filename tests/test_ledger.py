@@ -138,7 +138,7 @@ def test_stage_outcomes(spark):
     assert (got["ua"].outcome, got["ua"].hls_path, got["ua"].duration) == ("success", None, 10.0)
     assert got["ua"].transcode_error == "input missing"
     assert (got["ub"].outcome, got["ub"].error) == ("failure", "bad json")
-    assert got["uc"].outcome == "failure" and got["uc"].error.startswith("transcription failed")
+    assert (got["uc"].outcome, got["uc"].error) == ("pending", None)  # no result yet
 
 
 def test_fold_ledger_is_stable(spark):
