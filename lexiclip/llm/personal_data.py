@@ -40,7 +40,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_LOCAL_PHONE = re.compile(r"(?<![\w+.)-])(?:\([0-9]{2,5}\)|[0-9]{2,5})[ /.-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])")
+_LOCAL_PHONE = re.compile(r"(?<![\w+.)-])(?<![0-9)][ -])(?:\([0-9]{2,5}\)|[0-9]{2,5})[ /.-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|[ .][0-9])")
 _DIGIT, _WORD = re.compile("[0-9]"), re.compile(r"[^\W\d_]+")
 
 
