@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexiclip.llm.textbytes import Block, blocks, fold
 
 DIMENSIONS = 4096
-SAMPLE = 1000        # labelled documents per language that centroids are fitted on, about
+SAMPLE = 500         # labelled documents per language that centroids are fitted on, about
 CENTROIDS = 4        # per language
 FLOOR = 0.25         # a text is rejected below this share of its centroid's usual similarity ...
 SURE_BYTES = 200     # ... if it is at least this long; shorter ones say too little
@@ -105,11 +105,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("centroids")), F.lit(1 << 30)) / float(1 << 30))
     picked = labelled.join(sizes, "lang").where(chance * F.col("size") < sample)
-    rows = sorted((r[0], bytes(r[1])) for r in
-                  picked.select("lang", "text").mapInArrow(partial(_vectors, weights=weights), "lang string, vector binary").collect())
+    rows = picked.select("lang", "text").mapInArrow(partial(_vectors, weights=weights), "lang string, vector binary").toArrow()
     names, centroids, usual = [], [np.zeros((0, DIMENSIONS), np.float32)], [np.zeros(0)]
-    for name in sorted({r[0] for r in rows}):
-        vectors = np.stack([np.frombuffer(v, np.float16) for lang, v in rows if lang == name]).astype(np.float32)
+    for name in sorted(pc.unique(rows["lang"]).to_pylist()):
+        own_rows = rows.filter(pc.equal(rows["lang"], name)).sort_by("vector")["vector"].to_pylist()
+        vectors = np.frombuffer(b"".join(own_rows), np.float16).reshape(len(own_rows), -1).astype(np.float32)
         found, own = _cluster(vectors[vectors.any(axis=1)], CENTROIDS) if vectors.any() else (vectors[:0], np.zeros(0))
         names += [name] * len(found)
         centroids.append(found)
