@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiclip.session import run_dir
+from lexiclip.sources.tables import materialize
+
 TEMPERATURE = 0.5    # weights are sizes to this power where no weights are given
 STEP = 8.0           # means above this are drawn as sums of smaller ones
 TERMS = 48           # P(count >= 48) is below 1e-20 for a mean of 8
@@ -66,7 +69,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float
     count.  An empty table stays empty.  A column named ``copy`` is replaced.
     """
     docs = docs.drop("copy")
-    rates = repetition_rates(docs, weights, epochs).withColumnRenamed("source", "_source")
+    # Written first, so that its size is known when the join is planned: a short list of
+    # sources is sent to the documents, a long one is joined by shuffling.
+    rates = materialize(docs.sparkSession, repetition_rates(docs, weights, epochs).withColumnRenamed("source", "_source"),
+                        f"{run_dir(docs.sparkSession, 'source_rates')}/rates")
     drawn = (docs.join(rates, docs.source.eqNullSafe(F.col("_source")))
                  .withColumn("_n", poisson_count(F.col("rate"), F.col("doc_id"), F.lit(seed)))
                  .where("_n > 0").drop("_source", "rate"))
