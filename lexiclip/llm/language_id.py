@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclip.llm.textbytes import Block, blocks, fold
+from lexiclip.session import run_dir
+from lexiclip.sources.tables import materialize
 
 DIMENSIONS = 4096
 SAMPLE = 500         # labelled documents per language that centroids are fitted on, about
@@ -102,7 +104,9 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     slots = {r[0]: r[1] for r in labelled.select("text").mapInArrow(_document_frequency, "slot long, n long")
              .groupBy("slot").agg(F.sum("n")).collect()}
     weights = np.log((1 + slots.get(-1, 0)) / (1 + np.array([slots.get(k, 0) for k in range(DIMENSIONS)]))).astype(np.float32) + 0.1
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # Written first, so that the short list is known to be short and texts stay where they are.
+    sizes = materialize(labelled.sparkSession, labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size")),
+                        f"{run_dir(labelled.sparkSession, 'languages')}/sizes")
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("centroids")), F.lit(1 << 30)) / float(1 << 30))
     picked = labelled.join(sizes, "lang").where(chance * F.col("size") < sample)
     rows = picked.select("lang", "text").mapInArrow(partial(_vectors, weights=weights), "lang string, vector binary").toArrow()
