@@ -67,6 +67,21 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], bucket: Column,
              .drop("_b", "_local", "_off"))
 
 
+def _range_positions(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned in ``order``, with the range (``_pid``) and the place in it (``_pos``).
+
+    Checkpointed, so that counts and numbers come from one assignment of rows
+    to ranges (a recomputation could sample other bounds).
+    """
+    from lexiclip.session import shared_dir
+    shared_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+              .checkpoint(eager=True))
+
+
 def dense_ids(df: DataFrame, order: Sequence[str], start: int, name: str = "id",
               partitions: int | None = None) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in ``order`` (a total order).
@@ -77,22 +92,30 @@ def dense_ids(df: DataFrame, order: Sequence[str], start: int, name: str = "id",
     within a range into global numbers.  The numbers are dense and follow
     ``order`` whatever the partitioning.
     """
-    from lexiclip.session import shared_dir
-    shared_dir(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Checkpointed, so the counts and the numbers come from one materialized
-    # assignment of rows to ranges (a recomputation could sample other bounds).
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-              .checkpoint(eager=True))
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, total = [], 0
-    for pid, count in counts:
-        offsets += [F.lit(pid), F.lit(total)]
-        total += count
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
-    return (tagged.withColumn(name, (F.lit(start) + offset + F.col("_pos")).cast("long"))
-            .drop("_pid", "_pos"))
+    tagged = _range_positions(df, order, partitions)
+    first, offsets = start, []
+    for pid, count in sorted(map(tuple, tagged.groupBy("_pid").count().collect())):
+        offsets.append((pid, first))
+        first += count
+    # One row per partition, so small enough for every task.
+    table = F.broadcast(df.sparkSession.createDataFrame(offsets, "_pid int, _first long"))
+    return (tagged.join(table, "_pid")
+                  .withColumn(name, F.col("_first") + F.col("_pos")).drop("_pid", "_pos", "_first"))
+
+
+def dense_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "place",
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows of each ``keys`` group 1, 2, ... in ``order`` (total within a group).
+
+    A group may own a large part of all rows: it then spans several ranges,
+    each sorted by its own task, and only the row counts per group and range
+    are added up within a group.
+    """
+    keys = list(keys)
+    tagged = _range_positions(df, [*keys, *order], partitions)
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_least"))
+                    .select(*keys, "_pid", (F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                            - F.col("_least") + 1).alias("_shift")))
+    return (tagged.join(shifts, [*keys, "_pid"])
+                  .withColumn(name, F.col("_pos") + F.col("_shift")).drop("_pid", "_pos", "_shift"))

@@ -64,6 +64,28 @@ TABLES = {
     "media_listing": _s(
         ("path", StringType()), ("length", LongType()),
         ("modification_time", TimestampType())),
+    "stage_calls": _s(
+        ("video_uid", StringType()), ("stage", StringType()), ("call_no", IntegerType()),
+        ("answer", StringType()), ("output", StringType()), ("message", StringType())),
+    "annotator_replies": _s(
+        ("segment_id", LongType()), ("kind", StringType()), ("error_type", StringType()),
+        ("error", StringType()),
+        ("annotations", ArrayType(_s(
+            ("fine_id", LongType()), ("span", SPAN), ("rationale", StringType()),
+            ("visual_comprehensibility", DoubleType()),
+            ("textual_comprehensibility", DoubleType()))))),
+    "unit_proposals": _s(
+        ("id", LongType()), ("model", StringType()), ("lemma", StringType()),
+        ("kind", StringType()), ("pos", StringType()), ("definition", StringType()),
+        ("lang", StringType()), ("video_uid", StringType())),
+    "job_events": _s(
+        ("event_id", LongType()), ("object_key", StringType()), ("etag", StringType()),
+        ("at", TimestampType()), ("event", StringType()), ("message", StringType())),
+    "scene_replies": _s(
+        ("episode_path", StringType()), ("model", StringType()),
+        ("requested_at", TimestampType()), ("response", StringType()),
+        ("clips", ArrayType(_s(("path", StringType()), ("length", LongType()),
+                               ("modification_time", TimestampType()))))),
 }
 
 # The annotation record as the model is asked to return it.
