@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclip.plans.intake import UPLOAD_VERSIONS_SQL
+from lexiclip.plans.intake import PULL_EVENT_DECODE_SQL, UPLOAD_VERSIONS_SQL
 from lexiclip.schemas import TABLES
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import stream_source
@@ -31,6 +31,22 @@ def upload_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 UPLOAD_INGEST_STREAM_SQL = UPLOAD_VERSIONS_SQL
 
 
+def pull_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each object version of the pull subscriptions once, from a restartable
+    stream; unreadable payloads go to the retry folder beside it."""
+    out = run_dir(spark, "pull_intake_stream")
+    I.start_pull_intake(spark, stream_source(root, "upload_events"), out).awaitTermination()
+    return I.pull_versions(spark, out)
+
+
+PULL_INTAKE_STREAM_SQL = f"""
+SELECT object_name, etag, arg_min(bucket, (received_at, message_id)) AS bucket,
+       arg_min(video_uid, (received_at, message_id)) AS video_uid,
+       arg_min(message_id, (received_at, message_id)) AS message_id, min(received_at) AS received_at
+FROM ({PULL_EVENT_DECODE_SQL}) WHERE outcome = 'ok' GROUP BY object_name, etag
+"""
+
+
 def redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each (object_name, etag) once, the first notice by received_at then
     message_id; repeats are dropped for good."""

@@ -3,10 +3,11 @@ version once.
 
 The stream reads the notices table (a folder of Parquet files, new files being
 new notices) and runs each micro-batch through :func:`decode_push`.  Every
-micro-batch writes two partitions keyed by its batch id, both replaced when a
+micro-batch writes partitions keyed by its batch id, all replaced when a
 batch is replayed after a failure, so a restart from the checkpoint neither
 loses nor repeats rows:
 
+* ``decoded/batch_id=N``: every notice as decoded, from which the others are made;
 * ``dead_letter/batch_id=N``: rejected rows with their reason;
 * ``versions/batch_id=N``: the earliest accepted row of each object version
   (object_name, etag) seen in that batch.
@@ -19,12 +20,15 @@ notices arrived.  A version is new work in the batch where it first appears.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiclip.schemas import TABLES
-from lexiclip.sources.events import DEFAULT_NOW, decode_push
+from lexiclip.sources.events import DEFAULT_NOW, decode_pull, decode_push
+from lexiclip.sources.tables import materialize, write_version
 
 VERSION_KEY = ("object_name", "etag")
 VERSION_COLUMNS = ("object_name", "etag", "bucket", "video_uid", "generation", "event_time",
@@ -35,7 +39,7 @@ def first_per_version(accepted: DataFrame) -> DataFrame:
     """The earliest accepted row of each (object_name, etag): by received_at,
     then message_id.  A partial aggregate per task, then one row per key."""
     order = F.struct("received_at", "message_id")
-    rest = [c for c in VERSION_COLUMNS if c not in VERSION_KEY]
+    rest = [c for c in VERSION_COLUMNS if c not in VERSION_KEY and c in accepted.columns]
     return (accepted.groupBy(*VERSION_KEY)
             .agg(F.min_by(F.struct(*rest), order).alias("r"))
             .select(*VERSION_KEY, *[F.col(f"r.{c}").alias(c) for c in rest]))
@@ -50,15 +54,20 @@ def rejected_rows(decoded: DataFrame) -> DataFrame:
             .select("received_at", "message_id", "reject_reason"))
 
 
-def _write_batch(out: str, now: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_push(batch, now).persist()
-        rejected_rows(decoded).write.mode("overwrite") \
-            .parquet(f"{out}/dead_letter/batch_id={batch_id}")
-        first_per_version(accepted_rows(decoded)).write.mode("overwrite") \
-            .parquet(f"{out}/versions/batch_id={batch_id}")
-        decoded.unpersist()
-    return write
+def retry_rows(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("outcome") == "retry").select("received_at", "message_id")
+
+
+def _start(spark: SparkSession, source: str, out: str, write: Callable[[DataFrame, int], None],
+           max_files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
+    reader = spark.readStream.schema(TABLES["upload_events"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(source).writeStream.foreachBatch(write)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now \
+        else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_upload_intake(spark: SparkSession, source: str, out: str,
@@ -69,15 +78,28 @@ def start_upload_intake(spark: SparkSession, source: str, out: str,
     Output and checkpoint live under ``out``.  With ``available_now`` the
     query processes what is there and stops; otherwise it keeps polling.
     """
-    reader = spark.readStream.schema(TABLES["upload_events"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source).writeStream
-              .foreachBatch(_write_batch(out, now))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now \
-        else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = materialize(batch.sparkSession, decode_push(batch, now), f"{out}/decoded/batch_id={batch_id}")
+        write_version(rejected_rows(decoded), f"{out}/dead_letter/batch_id={batch_id}")
+        write_version(first_per_version(accepted_rows(decoded)), f"{out}/versions/batch_id={batch_id}")
+
+    return _start(spark, source, out, write, max_files_per_trigger, available_now)
+
+
+def start_pull_intake(spark: SparkSession, source: str, out: str,
+                      max_files_per_trigger: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """As :func:`start_upload_intake` for the plain payloads of pull subscriptions.
+
+    Unreadable payloads go to ``retry/batch_id=N``, one row each, so that they
+    can be asked for again; notices without a name or bucket leave for good.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = materialize(batch.sparkSession, decode_pull(batch), f"{out}/decoded/batch_id={batch_id}")
+        write_version(retry_rows(decoded), f"{out}/retry/batch_id={batch_id}")
+        write_version(first_per_version(decoded.where("outcome = 'ok'")), f"{out}/versions/batch_id={batch_id}")
+
+    return _start(spark, source, out, write, max_files_per_trigger, available_now)
 
 
 def _batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -92,6 +114,8 @@ def _batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 VERSION_SCHEMA = ("object_name string, etag string, bucket string, video_uid string, "
                   "generation string, event_time timestamp, message_id string, "
                   "received_at timestamp, batch_id int")
+PULL_VERSION_SCHEMA = ("object_name string, etag string, bucket string, video_uid string, "
+                       "message_id string, received_at timestamp, batch_id int")
 
 
 def intake_versions(spark: SparkSession, out: str) -> DataFrame:
@@ -100,6 +124,16 @@ def intake_versions(spark: SparkSession, out: str) -> DataFrame:
     return first_per_version(log).select(*VERSION_COLUMNS)
 
 
+def pull_versions(spark: SparkSession, out: str) -> DataFrame:
+    """Each object version of a pull intake once, from its earliest notice over all batches."""
+    return first_per_version(_batch_log(spark, f"{out}/versions", PULL_VERSION_SCHEMA))
+
+
+def pull_retries(spark: SparkSession, out: str) -> DataFrame:
+    """Notices of a pull intake to ask for again, with the batch that could not read them."""
+    return _batch_log(spark, f"{out}/retry", "received_at timestamp, message_id string, batch_id int")
+
+
 def new_versions(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
     """The versions first seen in micro-batch ``batch_id``: the new work."""
     log = _batch_log(spark, f"{out}/versions", VERSION_SCHEMA)

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexiclip.schemas import TABLES
-from lexiclip.sources.events import decode_push
+from lexiclip.sources.events import decode_pull, decode_push
 from lexiclip.streaming import intake as I
 from lexiclip.streaming.jobs import job_transitions
 
@@ -60,6 +60,23 @@ def test_intake_equals_batch_across_batches_and_restart(spark, data_dir, scratch
     assert total == want.count()
 
 
+def test_pull_intake_is_the_same_across_batches_and_restart(spark, data_dir, scratch):
+    notices, parts = split_notices(spark, data_dir, scratch)
+    landing, out = f"{scratch}/incoming", f"{scratch}/intake"
+    os.makedirs(landing)
+    for some in (parts[:2], parts[2:]):
+        for p in some:
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(p, f), os.path.join(landing, f"{os.path.basename(p)}-{f}"))
+        I.start_pull_intake(spark, landing, out, max_files_per_trigger=1).awaitTermination()
+    decoded = decode_pull(notices)
+    assert sorted_rows(I.pull_versions(spark, out)) == \
+        sorted_rows(I.first_per_version(decoded.where("outcome = 'ok'")))
+    assert sorted(map(repr, I.pull_retries(spark, out).drop("batch_id").collect())) == \
+        sorted(map(repr, I.retry_rows(decoded).collect())) != []
+
+
 def test_dedup_keeps_earliest_row_even_when_it_arrives_late(spark):
     rows = [("o", "e", "b", "u", "1", None, "m2", dt.datetime(2025, 3, 2)),
             ("o", "e", "b", "u", "1", None, "m9", dt.datetime(2025, 3, 1)),
