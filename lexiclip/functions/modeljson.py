@@ -54,6 +54,22 @@ def annotation_list(text: Column) -> tuple[Column, Column]:
     return is_list, elements
 
 
+def scene_list(text: Column) -> Column:
+    """The scenes (start, end, title, summary) of a reply's JSON object.
+
+    NULL unless the object has a list of scenes that all have numbers as start
+    and end and strings as title and summary.
+    """
+    v = F.try_parse_json(text)
+    is_list = F.coalesce(vtype(v, "$.scenes").startswith("ARRAY"), F.lit(False))
+    scenes = F.from_json(text, "struct<scenes: array<variant>>")["scenes"]
+    sound = F.forall(scenes, lambda s: is_number(s, "$.start") & is_number(s, "$.end")
+                     & is_string(s, "$.title") & is_string(s, "$.summary"))
+    fields = (("start", "double"), ("end", "double"), ("title", "string"), ("summary", "string"))
+    return F.when(is_list & sound, F.transform(scenes, lambda s: F.struct(
+        *[F.try_variant_get(s, f"$.{name}", kind).alias(name) for name, kind in fields])))
+
+
 def vtype(v: Column, path: str) -> Column:
     """Type name of the JSON value at ``path`` ('NULL' for JSON null), or NULL if absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
