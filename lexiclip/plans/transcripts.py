@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiclip.operators import segments as G
 from lexiclip.operators.annotations import video_ids
 from lexiclip.plans import sql_text
-from lexiclip.session import run_dir
+from lexiclip.session import run_dir, shared_dir
 from lexiclip.sources import asr as R
 from lexiclip.sources.tables import materialize, read_table, write_version
 
@@ -115,11 +115,12 @@ GROUP BY v.id
 
 
 def vtt_export(spark: SparkSession, root: str) -> DataFrame:
-    """One WebVTT document per video; also written as one file per uid."""
-    vtt = R.vtt_documents(read_table(spark, root, "videos"), read_table(spark, root, "segments"))
-    out = f"{run_dir(spark, 'vtt_export')}/vtt"
-    R.write_vtt(vtt, out)
-    return R.read_vtt(spark, out)
+    """One WebVTT document per video; also written as one file ``{video_uid}.vtt`` each."""
+    out = run_dir(spark, "vtt_export")
+    vtt = materialize(spark, R.vtt_documents(read_table(spark, root, "videos"),
+                                             read_table(spark, root, "segments")), f"{out}/documents")
+    R.write_vtt(vtt, f"{out}/vtt")
+    return vtt
 
 
 VTT_EXPORT_SQL = sql_text("""
@@ -142,9 +143,11 @@ FROM videos v LEFT JOIN c ON c.video_id = v.id
 
 
 def asr_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Each video's latest raw recognition document, archived under its uid."""
-    docs = read_table(spark, root, "asr_documents")
-    return R.archive_documents(docs, f"{run_dir(spark, 'asr_archive')}/archive")
+    """Each video's latest raw recognition document, archived under its uid.
+
+    The archive is the same for all runs: a run replaces the documents of its videos.
+    """
+    return R.archive_documents(read_table(spark, root, "asr_documents"), f"{shared_dir(spark)}/lexiclip/asr_archive")
 
 
 def segment_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +203,10 @@ def transcript_load(spark: SparkSession, root: str) -> DataFrame:
         .write.mode("overwrite").parquet(f"{out}/rejected")
     table, batch = load_segments(spark, docs, videos, read_table(spark, root, "segments"), out,
                                  status=status)
-    loaded = batch.select("video_uid", "video_id").distinct()
+    loaded = R.latest_accepted(status).join(video_ids(videos), "video_uid").select("video_id")
     loaded_ids = loaded.select(F.col("video_id").alias("id"))
     R.write_vtt(R.vtt_documents(videos.join(loaded_ids, "id", "left_semi"),
-                                table.join(loaded.select("video_id"), "video_id", "left_semi")),
+                                table.join(loaded, "video_id", "left_semi")),
                 f"{out}/vtt")
     R.archive_documents(docs, f"{out}/archive")
     known = video_ids(videos).select("video_uid", F.lit(True).alias("_known"))

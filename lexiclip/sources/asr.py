@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lexiclip.functions.codes import clock
 from lexiclip.functions.text import strip_ws
 from lexiclip.operators.ordered import index_bucket, ordered_positions, ordered_text
+from lexiclip.sources.files import write_files
 
 NUMERIC_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)$"
 
-
 # A number as text; a cast alone would also take the suffixes of numeric literals.
 NUMBER_TEXT_RE = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
@@ -115,31 +115,17 @@ def vtt_documents(videos: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def write_vtt(vtt: DataFrame, path: str) -> None:
-    """One text file per video, in a folder per uid; reruns replace only the
-    uids they carry.  Each document ends in a newline, which the text writer
-    adds back, so the files hold the documents byte for byte."""
-    (vtt.select("video_uid", F.regexp_replace("vtt", "\n\\z", "").alias("value"))
-        .repartition("video_uid").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("video_uid").text(path))
-
-
-def read_vtt(spark, path: str) -> DataFrame:
-    """(video_uid, vtt) from a folder written by ``write_vtt``."""
-    return (spark.read.schema("value string, video_uid string").text(path, wholetext=True)
-            .select("video_uid", F.col("value").alias("vtt")))
+    """One file ``{video_uid}.vtt`` per video; reruns replace only the uids they carry."""
+    write_files(vtt.select(F.concat("video_uid", F.lit(".vtt")).alias("name"), F.col("vtt").alias("content")), path)
 
 
 def archive_documents(docs: DataFrame, root: str) -> DataFrame:
     """Keep each uid's latest raw document (produced_at, then the larger
-    text) under ``root``, one folder per uid; a rerun replaces only the uids
-    it carries.  Returns (video_uid, uri, bytes)."""
+    text), byte for byte, as ``{root}/{video_uid}/asr.json``; a rerun replaces
+    only the uids it carries.  Returns (video_uid, uri, bytes)."""
     latest = docs.groupBy("video_uid").agg(
         F.max_by("output", F.struct("produced_at", "output")).alias("output"))
-    (latest.repartition("video_uid").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("video_uid")
-        .parquet(root))
-    return latest.select("video_uid",
-                         F.concat(F.lit(f"{root}/"), F.col("video_uid"), F.lit("/asr.json"))
-                          .alias("uri"),
+    name = F.concat("video_uid", F.lit("/asr.json"))
+    write_files(latest.select(name.alias("name"), F.col("output").alias("content")), root)
+    return latest.select("video_uid", F.concat(F.lit(f"{root}/"), name).alias("uri"),
                          F.octet_length("output").cast("long").alias("bytes"))
