@@ -167,9 +167,9 @@ def create_units(fine_units: DataFrame, proposals: DataFrame, now: str,
                  next_id: int) -> DataFrame:
     """Get-or-create lexicon units by external key.
 
-    ``proposals``: ``model, lemma, kind, pos, definition, lang, video_uid``.
+    ``proposals``: ``id, model, lemma, kind, pos, definition, lang, video_uid``.
     A key already in the lexicon keeps its unit.  Each new key adds one
-    ``pending`` unit from its first proposal (by video uid, then lemma):
+    ``pending`` unit from its first proposal (lowest ``id``):
     label = lemma, POS as a one-letter code, provenance in ``meta``
     (``created_by``, ``video_uid``, ``proposed_pos``, ``created_at``).  New
     ids are ``next_id, next_id + 1, ...`` in key order.  Pending units can be
@@ -180,7 +180,7 @@ def create_units(fine_units: DataFrame, proposals: DataFrame, now: str,
     first = (keyed.groupBy("external_key")
              .agg(F.min_by(F.struct("model", "lemma", "kind", "pos", "definition", "lang",
                                     "video_uid"),
-                           F.struct(F.coalesce("video_uid", F.lit("")), "lemma")).alias("p"))
+                           "id").alias("p"))
              .select("external_key", "p.*"))
     new = first.join(fine_units.select("external_key").where(F.col("external_key").isNotNull()),
                      "external_key", "left_anti")

@@ -267,8 +267,8 @@ def annotation_method(spark: SparkSession, root: str) -> DataFrame:
 
 
 def propose_units(spark: SparkSession, root: str, proposals: DataFrame) -> DataFrame:
-    """Get-or-create lexicon units for ``proposals`` (``model, lemma, kind,
-    pos, definition, lang, video_uid``); writes the new lexicon and returns
+    """Get-or-create lexicon units for ``proposals`` (``id, model, lemma,
+    kind, pos, definition, lang, video_uid``); writes the new lexicon and returns
     one row per proposal key with its unit id and whether it is new."""
     units = read_table(spark, root, "fine_units")
     next_id = (units.agg(F.max("id")).first()[0] or 0) + 1

@@ -61,8 +61,8 @@ SELECT object_name, etag, message_id, received_at FROM ({UPLOAD_VERSIONS_SQL})
 """
 
 
-def job_events(ledger: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Ledger rows (to seed the state) and accepted notices as job events."""
+def job_events(ledger: DataFrame, decoded: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Ledger rows (to seed the state), accepted notices and recorded events as job events."""
     seed = ledger.select(
         "object_key", "etag", F.lit("ledger").alias("kind"),
         F.lit("1970-01-01 00:00:00").cast("timestamp").alias("at"), "video_uid", "status",
@@ -72,19 +72,21 @@ def job_events(ledger: DataFrame, decoded: DataFrame) -> DataFrame:
         F.col("received_at").alias("at"), "video_uid", F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("int").alias("retry_count"),
         F.lit(None).cast("timestamp").alias("started_at"), F.lit(None).cast("string").alias("err"))
-    return seed.unionByName(arrivals)
+    results = recorded.select("object_key", "etag", F.col("event").alias("kind"), "at", F.col("message").alias("err"))
+    return seed.unionByName(arrivals).unionByName(results, allowMissingColumns=True)
 
 
 def job_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """Job state transitions of every object version: the stored ledger seeds
-    the state, then each notice is claimed in arrival-time order."""
+    the state, then notices are claimed and results close their jobs, in time order."""
     from lexiclip.sources.events import decode_push
     out = run_dir(spark, "job_state_stream")
     ledger = spark.readStream.schema(TABLES["ingest_jobs"]).parquet(
         stream_source(root, "ingest_jobs"))
     notices = spark.readStream.schema(TABLES["upload_events"]).parquet(
         stream_source(root, "upload_events"))
-    (job_transitions(job_events(ledger, decode_push(notices)))
+    recorded = spark.readStream.schema(TABLES["job_events"]).parquet(stream_source(root, "job_events"))
+    (job_transitions(job_events(ledger, decode_push(notices), recorded))
         .writeStream.format("parquet").outputMode("append")
         .option("path", f"{out}/transitions")
         .option("checkpointLocation", f"{out}/_checkpoint")

@@ -7,7 +7,7 @@ import duckdb
 
 TABLES = ["videos", "segments", "fine_units", "occurrences", "annotation_responses",
           "upload_events", "ingest_jobs", "asr_documents", "subtitle_files",
-          "frame_signatures", "media_listing"]
+          "frame_signatures", "media_listing", "unit_proposals"]
 
 
 def norm(v):

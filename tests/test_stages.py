@@ -79,11 +79,11 @@ def test_create_units_gets_or_creates_by_key(spark):
         [(1, "phrase_sense", "give up", "en", None, "to stop trying", "{}", "pending",
           "m:give up:def_74fe4a70")], TABLES["fine_units"])
     proposals = spark.createDataFrame(
-        [("m", "give up", "phrase_sense", None, "to stop trying", "en", "v1"),
-         ("m", "Give up", "phrase_sense", None, "to stop trying", "en", "v1"),
-         ("m", "run", "word_sense", "v", "to move fast", "en", "v2"),
-         ("m", "run", "word_sense", "verb", "to move fast", "en", "v1")],
-        "model string, lemma string, kind string, pos string, definition string, "
+        [(1, "m", "give up", "phrase_sense", None, "to stop trying", "en", "v1"),
+         (2, "m", "Give up", "phrase_sense", None, "to stop trying", "en", "v1"),
+         (4, "m", "run", "word_sense", "v", "to move fast", "en", "v2"),
+         (3, "m", "run", "word_sense", "verb", "to move fast", "en", "v1")],
+        "id long, model string, lemma string, kind string, pos string, definition string, "
         "lang string, video_uid string")
     got = {r.external_key: r for r in create_units(lexicon, proposals, "2025-07-01T00:00:00Z",
                                                    2).collect()}
