@@ -111,11 +111,21 @@ def test_likelihood_baseline_is_exact_and_the_model_better(spark):
 
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(4)
-    model = context_mixing.Model(
-        draw.integers(-120, 120, (5, context_mixing.SLOTS)).astype(np.int8), draw.random((5, context_mixing.SLOTS)) < 0.5,
-        draw.normal(0.3, 0.1, (48, 6)).astype(np.float32), draw.normal(0, 3, (48, context_mixing.BUCKETS)))
-    keys = np.uint64(0x6162636465) * np.uint64(256) + np.arange(256, dtype=np.uint64)
-    assert (10 ** context_mixing.byte_log10(keys, model)).sum() == pytest.approx(1)
+    model = context_mixing.Model(draw.normal(0.3, 0.1, (48, 6)), draw.normal(0, 3, (48, context_mixing.BUCKETS)))
+    keys = np.int64(0x6162636465) * 256 + np.arange(256)
+    seen = [context_mixing.counted(keys, draw.integers(0, 50, 256), order) for order in range(1, 6)]
+    assert (10 ** context_mixing.byte_log10(keys, seen, model)).sum() == pytest.approx(1)
+
+
+def test_other_texts_do_not_blur_what_was_learned(spark, monkeypatch):
+    draw, signs = np.random.default_rng(6), np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
+    known = "".join(draw.choice(signs, 2_000))
+    docs = table(spark, [known] * 100 + ["".join(draw.choice(signs, 50_000)) for _ in range(60)])
+    whole = {r.doc_id: r.score for r in context_mixing.score_texts(docs.where("doc_id = 0"), docs).collect()}
+    assert -whole[0] / np.log10(2) / 2_000 < 1
+    monkeypatch.setattr(context_mixing, "KEPT", 100)
+    joined = {r.doc_id: r.score for r in context_mixing.score_texts(docs.where("doc_id = 0"), docs).collect()}
+    assert joined == pytest.approx(whole)
 
 
 def test_personal_data_spans():
