@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclip.llm.components import connected_components
@@ -62,6 +62,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(words(block), WIDTH)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").slice(block.first, len(sets)),
+                "mark": batch.column("mark").slice(block.first, len(sets)),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_id(s) for s in sets], pa.int64()),
                 "keys": pa.array([tile_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
@@ -148,11 +149,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing.  Rows that repeat a doc_id are documents of their own that
     share the id.  Other columns are ignored.
     """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, all columns as they are.
+
+    The row of the smallest doc_id stays.  Rows that share a doc_id but hold
+    different texts are told apart by their text.  Rows without a doc_id and
+    texts that are NULL or without words are duplicates of nothing: all stay.
+    """
+    first = (_grouped(docs).where("doc_id is not null and n_shingles > 0")
+             .groupBy("group").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
+             .select(F.col("first.doc_id").alias("_id"), F.col("first.mark").alias("_first")))
+    single = F.col("doc_id").isNull() | ~F.coalesce(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    marked = docs.where(~single).withColumn("_mark", _mark())
+    kept = marked.join(first, (F.col("doc_id").cast("long") == F.col("_id")) & (F.col("_mark") == F.col("_first")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_mark"]).select(*docs.columns).union(docs.where(single))
+
+
+def _mark() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The groups of ``near_duplicates``, with a hash of each text and a name for each group that no other shares."""
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    facts = materialize(spark, texts.mapInArrow(
-        _describe, "doc_id long, n_shingles long, node long, keys array<long>, bits binary"), f"{folder}/facts")
+    facts = materialize(spark, texts.withColumn("mark", _mark()).mapInArrow(
+        _describe, "doc_id long, mark long, n_shingles long, node long, keys array<long>, bits binary"), f"{folder}/facts")
     classes = materialize(spark, facts.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
         *[F.any_value(c).alias(c) for c in ("n_shingles", "keys", "bits")]), f"{folder}/classes")
@@ -172,6 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = (joined.where("component is not null").groupBy("component")
                    .agg(F.min("doc_id").alias("component_id")))
     found = (joined.where("copies > 1 or component is not null").join(named, "component", "left")
-                   .select("node", F.coalesce("component_id", "doc_id").alias("component_id")))
+                   .select("node", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
     return (facts.join(found, "node", "left")
-                 .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+                 .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                         "mark", F.coalesce("component", "node").alias("group")))

@@ -58,6 +58,18 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = made_up(4, 12)
+    rows = [(1, one), (1, two), (1, two), (2, one.upper()), (3, two + " end"), (None, three), (None, three), (None, four), (4, four),
+            (5, None), (5, " "), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, 7, "old") for i, t in rows], DOCS)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(1, one), (1, two), (None, three), (None, three), (None, four), (4, four), (5, None), (5, " "), (6, "")]
+    assert got.columns == docs.columns
+    assert sorted(map(str, got.select("doc_id", "text").collect())) == sorted(
+        map(str, spark.createDataFrame(want, "doc_id long, text string").collect()))
+
+
 def test_near_duplicates_do_not_depend_on_tile_size(spark, monkeypatch):
     texts = [" ".join(["same"] * k + made_up(1, 3)[0].split()) for k in range(30)]
     whole = sorted(map(tuple, ngram_join.near_duplicates(table(spark, texts)).collect()))
