@@ -35,7 +35,9 @@ SAMPLES = 4          # places of the embedding in one key
 # Steps of a walk and words between windows, by the least length of an item.  A
 # walk reads half as many words as it has steps, so an item leaves room for as
 # many windows as there are words between those of a document.
-WALKS = ((20, 24, 8), (10, 12, 4))
+# In items under 40 words the long walk would often have one window only, which
+# edits spread over the item can spoil.
+WALKS = ((40, 24, 8), (10, 12, 4))
 GROUP = 20_000       # benchmark items held in memory at once
 FILTER = 1 << 20
 _MULTIPLIERS = mix(np.arange(1, REPEATS + 1, dtype=np.uint64)) | np.uint64(1)

@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from lexiclip.llm import (
     sharding, vector_dedup,
 )
 from lexiclip.llm.page_blocks import leaves
+from lexiclip.llm.textbytes import blocks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy int, score string"
 
@@ -197,6 +199,24 @@ def test_benchmark_passages_are_found_after_edits(spark):
     assert decontamination.without_passages(docs, benchmark).count() == docs.count() - 40
 
 
+@pytest.mark.parametrize("size", [15, 20, 22, 25, 30, 39, 40, 60])
+def test_most_items_are_found_at_the_allowed_edits(size):
+    draw = np.random.default_rng(size)
+
+    def some(count):
+        return [f"w{x}" for x in draw.integers(0, 50_000, count)]
+    items, texts = [some(size) for _ in range(200)], []
+    for item in items:
+        words = list(item)
+        for _ in range(size // 5):
+            at, kind = int(draw.integers(0, len(words))), int(draw.integers(0, 3))
+            words[at: at + (kind < 2)] = some(1) if kind else []
+        texts.append(" ".join(some(int(draw.integers(20, 60))) + words + some(40)))
+    index = decontamination.prepare(pa.table({"item_id": range(200), "text": [" ".join(i) for i in items]}))
+    found = {(block.first + row[0], row[1]) for block in blocks(pa.array(texts)) for row in decontamination.matches(block, index)}
+    assert sum((k, k) in found for k in range(200)) >= 194
+
+
 def test_pages_keep_their_main_text():
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
             '<div class="{}"><p>Something else here.</p></div><article><h1>A title</h1><p><b>First &amp; best.<br><p>Second\n line.</p>'
