@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 # Elements whose content is no page text.
 _HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object"
+# An svg can close itself; a slash at the end of an unquoted value does not.
+_CLOSED = r"""<svg(?=[\s/])(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)|[^>=/]|/(?!>))*+/>"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1\s*>|.*\Z)"
+    rf"<!--.*?(?:-->|\Z)|{_CLOSED}|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1\s*>|.*\Z)"
     r"|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+|[0-9]+")

@@ -228,6 +228,12 @@ def test_pages_keep_their_main_text():
     assert leaves("") == [] and extraction.label([[]], net)[0].size == 0
 
 
+def test_text_after_a_self_closed_icon_is_kept():
+    for icon in ('<svg class="icon"/>', "<svg/>", '<svg aria-label="a > b" hidden />', "<svg class=icon/><path></svg>", "<svg><path/></svg>"):
+        for rest in ("", "<svg><text>hidden</text></svg>"):
+            assert [leaf.text for leaf in leaves(f"<p>{icon}The article.</p>{rest}")] == ["The article."], icon
+
+
 def test_operators_take_empty_tables(spark):
     docs, labels = table(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
