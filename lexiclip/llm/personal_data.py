@@ -33,13 +33,21 @@ CONTEXT = {
     "local_phone": ("phone", "call", "tel", "mobile", "fax", "telefon"),
 }
 
+# Characters of an account number, by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Possessive runs and the look-behind keep scans linear and change no match.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_ALNUM = re.compile("[A-Za-z0-9]")
 _LOCAL_PHONE = re.compile(r"(?<![\w+.)-])(?<![0-9)][ -])(?:\([0-9]{2,5}\)|[0-9]{2,5})[ /.-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|[ .][0-9])")
 _DIGIT, _WORD = re.compile("[0-9]"), re.compile(r"[^\W\d_]+")
 
@@ -75,6 +83,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right; words and numbers after one are no part of it.
+
+    The country says where a number ends.  For other countries the longest end
+    between words that the checksum confirms is taken.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 1
+        ends = [k + 1 for k in range(m.start(), m.end()) if text[k] != " "]
+        size = IBAN_SIZES.get(m[0][:2])
+        for end in ends[size - 1: size] if size else ends[:13:-1]:
+            if not _ALNUM.match(text, end) and mod97(text[m.start():end]):
+                yield m.start(), end
+                at = end
+                break
+
+
 def spans(text: str) -> list[tuple[int, int, int]]:
     """Confirmed (start, rank of the kind, end), sorted; ends are exclusive."""
     found = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
@@ -88,7 +114,7 @@ def spans(text: str) -> list[tuple[int, int, int]]:
         for m in _PHONE.finditer(text) if "+" in text else ():
             if 10 <= len(_digits(m[0])) <= 15:
                 found.append((m.start(), 3, m.end()))
-        found += [(m.start(), 4, m.end()) for m in _IBAN.finditer(text) if mod97(m[0])]
+        found += [(a, 4, b) for a, b in ibans(text)]
         found += [(m.start(), 5, m.end()) for m in _LOCAL_PHONE.finditer(text)]
     return sorted(found)
 

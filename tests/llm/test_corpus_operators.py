@@ -154,6 +154,14 @@ def test_personal_data_spans():
     assert personal_data.spans("a" * 300_000 + "1" * 300_000) == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Example numbers and payment details made up for this test.
+    text = ("DE89370400440532013000 BIC COBADEFF or DE89 3704 0044 0532 0130 00 EUR 50 or "
+            "DE89370400440532013000 GB82WEST12345698765432 or DE89370400440532013001 EUR")
+    assert [text[a:b] for a, k, b in personal_data.spans(text) if k == 4] == [
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"]
+
+
 def test_languages_are_told_apart(spark):
     other = made_up(80, 5, "sch ein der ung lich keit zu ver be ge")
     docs = table(spark, made_up(80)).union(table(spark, other, "de").withColumn("doc_id", F.col("doc_id") + 100))
