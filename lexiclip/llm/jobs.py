@@ -6,12 +6,14 @@ Every job takes (spark, root) and reads ``{root}/documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclip.llm import (
-    context_mixing, decontamination, extraction, language_id, mixing, ngram_join, personal_data,
-    quality, sharding, vector_dedup,
+    context_mixing, decontamination, extraction, language_id, lexical_search, mixing, ngram_join,
+    packing, periodic, personal_data, quality, sharding, vector_dedup,
 )
 from lexiclip.llm.textbytes import fold
 from lexiclip.sources.tables import table_path
@@ -81,3 +83,27 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of all pages."""
     pages = _read(spark, root, "pages")
     return extraction.extract_text(pages, extraction.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens; ``tokenizers`` is a folder, by default that of TOKENIZER_DIR."""
+    ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    pieces = packing.token_pieces(_read(spark, root, "documents"), ranks)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.best_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """Per document, the number of periodic runs, the longest one, and hashes of all runs and of the collapsed text."""
+    line = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("faster"))))
+    return (periodic.find_runs(docs).withColumn("_longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.before")).alias("start"),
+                    F.col("_longest.length"), (-F.col("_longest.faster")).alias("period"),
+                    F.expr("1000 * _longest.length div -_longest.faster").alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
