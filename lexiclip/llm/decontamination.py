@@ -11,8 +11,10 @@ Windows begin at every few words of a document, and items are hashed from
 each of their words, so that a passage is met whatever the alignment.  A window
 that shares a key with an item is aligned to it.  It is dropped if it holds fewer
 three-word runs of any item than the allowed edits can leave intact, and checked
-by the exact edit distance over words otherwise.  Items are read in groups of bounded size, each of which
-is compared with all documents.
+by the exact edit distance over words otherwise.  Short items are
+cut into one part more than edits are allowed, so one of them is intact, and exact
+parts are looked up instead.  Items are read in groups of bounded size, each of which is
+compared with all documents.
 """
 
 from __future__ import annotations
@@ -37,14 +39,14 @@ SAMPLES = 4          # places of the embedding in one key
 # many windows as there are words between those of a document.
 # In items under 40 words the long walk would often have one window only, which
 # edits spread over the item can spoil.
-WALKS = ((40, 24, 8), (10, 12, 4))
+WALKS = ((40, 24, 8), (15, 12, 4))
 GROUP = 20_000       # benchmark items held in memory at once
 FILTER = 1 << 20
 _MULTIPLIERS = mix(np.arange(1, REPEATS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class Items(NamedTuple):
-    """Items of one walk length, with the keys of all their windows."""
+    """Items of one walk length, with the keys of all their windows; short items of one length, with those of their parts."""
 
     ids: list
     tokens: list[np.ndarray]
@@ -73,6 +75,35 @@ def walk_keys(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: i
     return key
 
 
+def _parts(size: int) -> list[tuple[int, int]]:
+    """The first word and the length of each part of a short item: one more than edits are allowed."""
+    bounds = np.linspace(0, size, int(size * (1 - SIMILARITY) + 1e-9) + 2).astype(int).tolist()
+    return [(a, b - a) for a, b in zip(bounds, bounds[1:])]
+
+
+def part_keys(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, part: int) -> np.ndarray:
+    """A key of the words from each of ``starts`` on, as many as that part of an item of ``size`` words has."""
+    key = np.full(len(starts), part, np.uint64)
+    for step in range(_parts(size)[part][1]):
+        at = starts + step
+        key = mix(key + np.where(at < ends, tokens[np.minimum(at, len(tokens) - 1)], np.uint64(0)))
+    return key
+
+
+def _near(tokens: np.ndarray, item: np.ndarray, place: np.ndarray, allowed: int) -> np.ndarray:
+    """How many words of a short item occur around each place, at most."""
+    size, out = item.shape[1], np.zeros(len(place), np.int64)
+    around = np.clip(place[:, None] + np.arange(-allowed, size + allowed), 0, len(tokens) - 1)
+    for word in item.T:
+        out += (tokens[around] == word[:, None]).any(axis=1)
+    return out
+
+
+def keys_at(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, stride: int, repeat: int) -> np.ndarray:
+    """Keys of windows, or of parts for short items, which are sought at every word."""
+    return (walk_keys if stride > 1 else part_keys)(tokens, starts, ends, steps, repeat)
+
+
 def run_hashes(tokens: np.ndarray) -> np.ndarray:
     """The low bits of the hash of the three-word run at each word; the last two have none."""
     if len(tokens) < 3:
@@ -109,11 +140,12 @@ def prepare(items: pa.Table) -> list[Items]:
         starts = np.concatenate([f + e - len(t) for f, e, t in zip(first, ends, tokens)])
         owner = np.repeat(np.arange(len(own)), [len(f) for f in first])
         keys, at, maybe = [], [], []
-        for repeat in range(REPEATS):
-            key = walk_keys(np.concatenate(tokens), starts, ends[owner], steps, repeat)
+        for repeat in range(REPEATS if stride > 1 else len(_parts(steps))):
+            shift = _parts(steps)[repeat][0] if stride == 1 else 0
+            key = keys_at(np.concatenate(tokens), starts + shift, ends[owner], steps, stride, repeat)
             order = np.argsort(key, kind="stable")
             keys.append(key[order])
-            at.append(np.stack([owner, np.concatenate(first)], axis=1)[order])
+            at.append(np.stack([owner, np.concatenate(first) + shift], axis=1)[order])
             maybe.append(np.zeros(FILTER, bool))
             maybe[-1][(key % np.uint64(FILTER)).astype(np.int64)] = True
         runs = np.zeros(FILTER, bool)
@@ -134,8 +166,8 @@ def matches(block: Block, index: list[Items]) -> Iterator[tuple[int, object, int
         owner = np.repeat(np.arange(len(count)), windows)
         starts = begin[owner] + (np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]) * items.stride
         ends, tried = begin[1:][owner], []
-        for repeat in range(REPEATS):
-            key = walk_keys(tokens, starts, ends, items.steps, repeat)
+        for repeat in range(len(items.keys)):
+            key = keys_at(tokens, starts, ends, items.steps, items.stride, repeat)
             hit = np.flatnonzero(items.maybe[repeat][(key % np.uint64(FILTER)).astype(np.int64)])
             low = np.searchsorted(items.keys[repeat], key[hit], side="left")
             size = np.searchsorted(items.keys[repeat], key[hit], side="right") - low
@@ -150,6 +182,8 @@ def matches(block: Block, index: list[Items]) -> Iterator[tuple[int, object, int
         last = np.clip(place + size + allowed - 2, 0, max(len(tokens) - 2, 0))
         held = known[last] - known[np.clip(place - allowed, 0, last)]
         good = held >= size - 2 - 3 * allowed
+        if items.stride == 1 and good.any():
+            good[good] = _near(tokens, np.stack(items.tokens)[item[good]], place[good], int(allowed[0])) >= (size - allowed)[good]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, place in np.unique(np.stack([text, item, place], axis=1)[good], axis=0).tolist():
             own = items.tokens[item]

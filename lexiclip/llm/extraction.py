@@ -11,7 +11,8 @@ which element names that state their role (``nav``, ``footer``, ``comments``,
 ``article``, ...) give the labels.  As pages of one site use few such names,
 training pages are varied: boilerplate parts are renamed to others of their
 kind, and copies of blocks are put into parts that the page lacks, so that all
-names in the lists below are learned.
+names in the lists below are learned.  Other copies lose their names but keep
+their labels, so that words, links and the blocks around must decide.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from lexiclip.llm.textbytes import blocks, words
 SAMPLE = 300         # pages that the labeller is trained on, about
 VARIANTS = 4         # varied copies of each
 PATH, WORDS, FORM, HIDDEN = 256, 64, 5, 12
+LONGEST = 200        # blocks of a page that the labeller learns from, and below its characters
+LONGEST_HTML = 200_000
 DEPTH = 8            # elements around a block that are read, from the inside out
 STEPS, RATE = 300, 0.01
 
@@ -83,6 +86,13 @@ def vary(page: list[Leaf], draw: np.random.Generator) -> tuple[list[Leaf], list[
     return [leaf for leaf, _ in out], [main for _, main in out]
 
 
+def unnamed(page: list[Leaf], plain: bool) -> list[Leaf]:
+    """A page without classes and ids; if ``plain``, elements that state a role become ``div`` too."""
+    def bare(names: tuple[str, ...]) -> tuple[str, ...]:
+        return ("div",) if plain and names[0] in _WRAPPERS else names[:1]
+    return [leaf._replace(path=tuple(map(bare, leaf.path))) for leaf in page]
+
+
 def _hash(name: str) -> int:
     value = 2166136261
     for byte in name.encode():
@@ -140,8 +150,8 @@ def start(seed: int = 3) -> dict[str, np.ndarray]:
     return net
 
 
-def _run(net: dict, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-    """One direction over (time, page, feature); returns the states and what the way back needs."""
+def _run(net: dict, way: str, x: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+    """One direction over (time, page, feature); returns the states and, for learning, what the way back needs."""
     drive = x @ net[f"x{way}"]
     h, c = np.zeros((x.shape[1], HIDDEN), np.float32), np.zeros((x.shape[1], HIDDEN), np.float32)
     states, trace = np.zeros((*x.shape[:2], HIDDEN), np.float32), []
@@ -149,11 +159,11 @@ def _run(net: dict, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarr
         z = drive[t] + h @ net[f"h{way}"]
         i, f, o = np.split(_sigmoid(z[:, : 3 * HIDDEN]), 3, axis=1)
         g, m = np.tanh(z[:, 3 * HIDDEN:]), mask[t][:, None]
-        trace.append((t, i, f, o, g, h, c))
-        c = m * (f * c + i * g)
+        before, c = (h, c), m * (f * c + i * g)
         h = m * o * np.tanh(c)
         states[t] = h
-        trace[-1] += (c,)
+        if learning:
+            trace.append((t, i, f, o, g, *before, c))
     return states, trace
 
 
@@ -181,7 +191,9 @@ def _padded(vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
 def train(pages: list[list[Leaf]]) -> dict[str, np.ndarray]:
     """Fit the labeller on varied copies of ``pages`` by Adam steps on small batches."""
     draw, net = np.random.default_rng(5), start()
-    varied = [vary(page, draw) for page in sorted(pages) if 0 < len(page) <= 200 for _ in range(VARIANTS)]
+    pages = [page for page in sorted(pages) if 0 < len(page) <= LONGEST]
+    varied = [vary(page, draw) for page in pages for _ in range(VARIANTS)]
+    varied += [(unnamed(page, plain), list(map(role, page))) for page in pages for plain in (False, True)]
     if not varied:
         return net
     vectors = [describe([page]) for page, _ in varied]
@@ -192,7 +204,7 @@ def train(pages: list[list[Leaf]]) -> dict[str, np.ndarray]:
         label = np.zeros(mask.shape, np.float32)
         label.T[mask.T > 0] = np.concatenate([varied[k][1] for k in picked])
         grad = {k: np.zeros_like(v) for k, v in net.items()}
-        (forth, trace_f), (back, trace_b) = _run(net, "f", x, mask), _run(net, "b", x, mask)
+        (forth, trace_f), (back, trace_b) = _run(net, "f", x, mask, True), _run(net, "b", x, mask, True)
         both = np.concatenate([forth, back], axis=2)
         error = (_sigmoid(both @ net["out"] + net["bias"]) - label) * mask / mask.sum()
         grad["out"], grad["bias"] = np.einsum("tp,tph->h", error, both), error.sum(keepdims=True).reshape(1)
@@ -237,10 +249,14 @@ def _extract(batches: Iterator[pa.RecordBatch], net: dict[str, np.ndarray]) -> I
 
 
 def fit(pages: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Train on about ``sample`` pages (page_id, html), picked by hash; without pages, an untrained labeller."""
+    """Train on about ``sample`` pages (page_id, html), picked by hash; without pages, an untrained labeller.
+
+    Pages of more than ``LONGEST`` blocks or ``LONGEST_HTML`` characters are not learned
+    from; they are labelled like all others.
+    """
     share = sample / max(1, pages.count())
     chance = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / float(1 << 30)
-    rows = pages.where((chance < share) & (F.length("html") < 200_000)).select("html").collect()
+    rows = pages.where((chance < share) & (F.length("html") < LONGEST_HTML)).select("html").collect()
     return train([leaves(r[0]) for r in rows])
 
 

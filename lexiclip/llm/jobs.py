@@ -69,7 +69,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Likelihood of all documents under models of six sevenths of them."""
     docs, held_out = _read(spark, root, "documents"), fold(F.col("doc_id"), 7) == 2
-    scored = context_mixing.score_texts(docs, docs.where(~held_out))
+    scored = context_mixing.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # Elements whose content is no page text.
-_HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object"
-# An svg can close itself; a slash at the end of an unquoted value does not.
-_CLOSED = r"""<svg(?=[\s/])(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)|[^>=/]|/(?!>))*+/>"""
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|{_CLOSED}|<({_HIDDEN})(?=[\s/>])[^>]*>(?:.*?</\1\s*>|.*\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+_HIDDEN = frozenset("script style title noscript template svg textarea select iframe object".split())
+_OPEN = re.compile(r"<(?:(/?)([A-Za-z][A-Za-z0-9-]*)|[!?/])")
+_MARK = re.compile(r"""[>"']""")
+NESTED = 100         # elements deeper than that count as siblings of the last one around them
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+|[0-9]+")
 
@@ -27,6 +26,60 @@ _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer for
                     "pre section table ul".split())
 
 
+class Tag(NamedTuple):
+    """A tag or comment in a page, with all that it hides; those of no element have no name."""
+
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends with a slash that is not the end of an unquoted value."""
+    *before, last = attributes.rsplit(None, 1) or [""]
+    value = last.partition("=")[2] or (last if before and before[0].endswith("=") else "")
+    return last.endswith("/") and (not value or value[-2:-1] in ('"', "'"))
+
+
+def tags(page: str) -> Iterator[Tag]:
+    """The tags of a page from left to right, in time proportional to its length.
+
+    A ``>`` within quotes does not end a tag.  If the quotes of a tag are never closed,
+    quotes no longer count from there on.  A ``<`` that no ``>`` follows is text.
+    """
+    at, quotes, last, closers = 0, True, page.rfind(">"), {}
+    while found := _OPEN.search(page, at):
+        start, after = found.span()
+        if page.startswith("<!--", start):
+            at = page.find("-->", start + 4) + 3
+            at = at if at > 2 else len(page)
+            yield Tag(start, at)
+            continue
+        if start > last:
+            return
+        end = after
+        while quotes and found[2] and (mark := _MARK.search(page, end)) and mark[0] != ">":
+            end = page.find(mark[0], mark.end()) + 1
+            quotes = end > 0
+        if quotes and found[2]:
+            end = page.find(">", end)
+            quotes = end >= 0
+        if not (quotes and found[2]):
+            end = page.find(">", after)
+        name, attributes, at = (found[2] or "").lower(), page[after:end], end + 1
+        if name in _HIDDEN and not found[1]:
+            if not (name == "svg" and _closes_itself(attributes)):
+                if name not in closers:
+                    closers[name] = re.compile(rf"</{name}\s*+>", re.IGNORECASE)
+                close = closers[name].search(page, at)
+                at = close.end() if close else len(page)
+            yield Tag(start, at)
+        else:
+            yield Tag(start, at, bool(found[1]), name, attributes)
+
+
 class Leaf(NamedTuple):
     """A block: its text, the elements around it from the outside in, and how much of it is links."""
 
@@ -55,23 +108,21 @@ def leaves(page: str) -> list[Leaf]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > last:
-            parts.append(page[last: token.start()])
-            linked += in_link * (token.start() - last)
-        last = token.end()
-        name = token[3]
-        if name is None:
+    for tag in tags(page):
+        if tag.start > last:
+            parts.append(page[last: tag.start])
+            linked += in_link * (tag.start - last)
+        last, name = tag.end, tag.name
+        if not name:
             continue
-        name = name.lower()
         if name in INLINE:
             if name == "a":
-                in_link = not token[2]
+                in_link = not tag.closing
             elif name in ("br", "img", "input"):
                 parts.append(" ")
             continue
         flush()
-        if token[2]:
+        if tag.closing:
             for k in range(len(path) - 1, -1, -1):
                 if path[k][0] == name:
                     del path[k:]
@@ -80,8 +131,9 @@ def leaves(page: str) -> list[Leaf]:
             closed = CLOSES.get(name, ("p",) if name in _ENDS_P else ())
             while path and path[-1][0] in closed:
                 path.pop()
-            names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(token[4])) if "=" in token[4] else ""
-            path.append((name, *_PART.findall(names.lower())))
+            names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(tag.attributes)) if "=" in tag.attributes else ""
+            if len(path) < NESTED:
+                path.append((name, *_PART.findall(names.lower())))
     parts.append(page[last:])
     flush()
     return out

@@ -46,6 +46,7 @@ def measure(block: Block) -> np.ndarray:
     length = found.end - found.start
     ends = _SYMBOLS[data[found.end - 1]]
     repeat = np.r_[False, found.hashes[1:] == found.hashes[:-1]]
+    repeat[found.begin[:-1][count > 0]] = False  # a text's first word follows none
     owner = np.repeat(np.arange(len(count)), count)
     order = np.lexsort((found.hashes, owner))
     new = np.r_[True, (found.hashes[order][1:] != found.hashes[order][:-1]) | (owner[1:] != owner[:-1])]
@@ -95,7 +96,8 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score`` lies between 0 and 1, higher for better texts; ``predicted`` is 1
     from 0.3 upwards.  NULL and empty texts are scored as texts without words.
     Without labels of both kinds every document scores 0.5.  Pass only the
-    labels to learn from; repeated labels of a document all count.
+    labels to learn from; repeated labels of a document all count.  The ranking is
+    fitted on about ``SAMPLE`` of them, picked by hash.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -1,11 +1,11 @@
 """Shards of equal load by vector bin packing.
 
 A load has three parts: bytes, tokens and rows.  Equal texts belong together,
-so they form a group; groups are gathered into bundles by hash, and a group
-too large for a bundle is spread over several.  There is a fixed number of
-bundles, whatever the size of the table, and these are packed: largest first,
-each into the shard where the dot product of its load and the shard's residual
-capacity is highest.
+so they form a group, which is placed as a whole: largest first, each into the
+shard where the dot product of its load and the shard's residual capacity is
+highest.  Only a group that no shard could hold is split.  There may be billions
+of small groups, each far below a shard's capacity; those are gathered by hash
+into bundles, which are placed like groups.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import materialize
 
-BUNDLES = 8192       # loads that are packed; the largest table has no more
+BUNDLES = 8192       # of small groups; a group above a bundle's fair share is placed on its own
+ROWS = 200_000       # of a group or bundle that are numbered by one task
 
 
 def pack(loads: np.ndarray, shards: int) -> np.ndarray:
@@ -44,34 +45,42 @@ def assign_shards(docs: DataFrame, shards: int = 8, keep: list[str] | None = Non
 
     ``size`` is the text's UTF-8 length plus 1 (NULL: 1), ``text_crc32`` that of
     its bytes (NULL: of none).  ``slot`` numbers the rows of a shard from 0
-    without gaps.  Rows of equal text share a shard unless their group exceeds
-    eight bundles' fair share; such a group is spread by doc_id.  Repeated rows
-    are rows of their own.  An empty table gives an empty result.  Input columns
-    with the names of results are replaced.
+    without gaps.  Rows of equal text share a shard unless they exceed a shard's
+    capacity in bytes, tokens or rows; such a group is dealt by doc_id into pieces
+    of about a quarter of a shard.  Repeated rows are rows of their own.  An empty
+    table gives an empty result.  Input columns with the names of results are
+    replaced.
     """
     spark = docs.sparkSession
     keep = [c for c in keep or ["doc_id"] if c not in ("size", "tokens", "text_crc32", "shard", "slot")]
     facts = materialize(spark, _measured(docs, ["doc_id"]), f"{run_dir(spark, 'shards')}/facts")
-    total = facts.agg(F.sum("size"), F.count(F.lit(1))).first()
-    # At most BUNDLES / 4 groups can exceed 8 fair shares of a bundle in bytes or in rows.
-    fair = [max(1.0, (x or 0) / BUNDLES) for x in total]
-    large = (facts.groupBy("_text_key").agg(F.sum("size").alias("s"), F.count(F.lit(1)).alias("n"))
-                  .where((F.col("n") > 1) & ((F.col("s") > 8 * fair[0]) | (F.col("n") > 8 * fair[1])))
-                  .select("_text_key", F.lit(True).alias("_spread")))
+    load = [F.sum("size"), F.sum("tokens"), F.count(F.lit(1))]
+    total = [max(1, x or 0) for x in facts.agg(*load).first()]
+    # In each part of the load at most BUNDLES groups can exceed a fair share.
+    large = (facts.groupBy("_text_key").agg(*[x.alias(f"_{k}") for k, x in enumerate(load)])
+                  .withColumn("_most", F.greatest(*[F.col(f"_{k}") / t for k, t in enumerate(total)]))
+                  .where((F.col("_2") > 1) & (F.col("_most") > 1 / BUNDLES))
+                  .select("_text_key", F.when(F.col("_most") * shards > 1, F.ceil(4 * F.col("_most") * shards)).otherwise(1).alias("_pieces")))
 
     def bundled(rows: DataFrame) -> DataFrame:
-        key = F.when(F.col("_spread"), F.col("_own_key")).otherwise(F.col("_text_key"))
-        return rows.join(F.broadcast(large), "_text_key", "left").withColumn("_bundle", F.pmod(key, F.lit(BUNDLES)))
+        own = F.xxhash64("_text_key", F.pmod("_own_key", F.col("_pieces")))
+        return (rows.join(F.broadcast(large), "_text_key", "left")
+                    .withColumn("_bundle", F.when(F.col("_pieces").isNotNull(), own).otherwise(F.pmod("_text_key", F.lit(BUNDLES)))))
 
-    loads = sorted(map(tuple, bundled(facts).groupBy("_bundle").agg(
-        F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).collect()))
+    loads = sorted(map(tuple, bundled(facts).groupBy("_bundle").agg(*load).collect()))
     placed = pack(np.array([r[1:] for r in loads], float).reshape(-1, 3), shards).tolist()
+    places = F.broadcast(spark.createDataFrame(
+        [(r[0], shard, -(-r[3] // ROWS)) for r, shard in zip(loads, placed)], "_bundle long, shard int, _parts long"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return bundled(rows).join(places, "_bundle").withColumn("_part", F.pmod("_own_key", F.col("_parts")))
+
     first, table = [0] * shards, []
-    for (bundle, _, _, rows), shard in zip(loads, placed):
-        table.append((bundle, shard, first[shard]))
+    for shard, bundle, part, rows in sorted(map(tuple, dealt(facts).groupBy("shard", "_bundle", "_part").count().collect())):
+        table.append((bundle, part, first[shard]))
         first[shard] += rows
-    places = spark.createDataFrame(table, "_bundle long, shard int, _first long")
-    order = Window.partitionBy("_bundle").orderBy("doc_id", "_text_key")
-    return (bundled(facts if keep == ["doc_id"] else _measured(docs, keep)).join(F.broadcast(places), "_bundle")
+    firsts = F.broadcast(spark.createDataFrame(table, "_bundle long, _part long, _first long"))
+    order = Window.partitionBy("_bundle", "_part").orderBy("doc_id", "_text_key")
+    return (dealt(facts if keep == ["doc_id"] else _measured(docs, keep)).join(firsts, ["_bundle", "_part"])
             .withColumn("slot", F.col("_first") + F.row_number().over(order) - 1)
             .select(*keep, "size", "tokens", "text_crc32", "shard", "slot"))

@@ -1,10 +1,12 @@
 """The corpus operators against brute force, exact rules and held-out accuracy, on small made-up texts."""
 
 import re
+import time
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,10 +109,16 @@ def test_quality_ranks_held_out_texts(spark):
     assert np.mean([got[i].predicted == (i % 4 > 0) for i in range(120, 200)]) > 0.95
 
 
+def test_quality_features_do_not_depend_on_the_text_before():
+    texts = ["one two two", "two three", "", "three", "two"]
+    alone = np.concatenate([quality.measure(next(blocks(pa.array([t])))) for t in texts])
+    assert (quality.measure(next(blocks(pa.array(texts)))) == alone).all() and alone[0, quality.FEATURES.index("repeats")] > 0
+
+
 def test_likelihood_baseline_is_exact_and_the_model_better(spark):
     texts = made_up(150) + ODD
     docs = table(spark, texts)
-    got = {r.doc_id: r for r in context_mixing.score_texts(docs, docs.where("doc_id < 120")).collect()}
+    got = {r.doc_id: r for r in context_mixing.score_texts(docs, F.col("doc_id") < 120).collect()}
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
     counts = {}
     for own in tokens[:120]:
@@ -135,10 +143,10 @@ def test_other_texts_do_not_blur_what_was_learned(spark, monkeypatch):
     draw, signs = np.random.default_rng(6), np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
     known = "".join(draw.choice(signs, 2_000))
     docs = table(spark, [known] * 100 + ["".join(draw.choice(signs, 50_000)) for _ in range(60)])
-    whole = {r.doc_id: r.score for r in context_mixing.score_texts(docs.where("doc_id = 0"), docs).collect()}
+    whole = {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.lit(True), F.col("doc_id") == 0).collect()}
     assert -whole[0] / np.log10(2) / 2_000 < 1
     monkeypatch.setattr(context_mixing, "KEPT", 100)
-    joined = {r.doc_id: r.score for r in context_mixing.score_texts(docs.where("doc_id = 0"), docs).collect()}
+    joined = {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.lit(True), F.col("doc_id") == 0).collect()}
     assert joined == pytest.approx(whole)
 
 
@@ -192,6 +200,16 @@ def test_shards_are_balanced_and_slots_gapless(spark):
     assert load["size"].max() < 1.1 * load["size"].min()
 
 
+def test_only_groups_above_a_shard_are_split(spark):
+    texts = made_up(1180, 11) + ["one per cent"] * 20 + ["a tenth of all rows"] * 200 + ["nearly a third"] * 600
+    got = sharding.assign_shards(table(spark, texts), 8).toPandas()
+    spread = got.groupby("text_crc32").shard.nunique()
+    assert (spread > 1).sum() == 1 and spread[got[got.doc_id == 1999].text_crc32.iloc[0]] > 1
+    # Rows and bytes cannot both be equal beside groups of so many short texts.
+    load = got.groupby("shard").agg(size=("size", "sum"), tokens=("tokens", "sum"), rows=("slot", "size"))
+    assert len(load) == 8 and (load / load.mean() - 1).abs().max().max() < 0.25
+
+
 def test_benchmark_passages_are_found_after_edits(spark):
     items, draw = made_up(40, 8), np.random.default_rng(9)
     texts = made_up(60, 10)
@@ -207,7 +225,7 @@ def test_benchmark_passages_are_found_after_edits(spark):
     assert decontamination.without_passages(docs, benchmark).count() == docs.count() - 40
 
 
-@pytest.mark.parametrize("size", [15, 20, 22, 25, 30, 39, 40, 60])
+@pytest.mark.parametrize("size", [1, 4, 5, 6, 7, 8, 9, 10, 12, 14, 15, 20, 22, 25, 30, 39, 40, 60])
 def test_most_items_are_found_at_the_allowed_edits(size):
     draw = np.random.default_rng(size)
 
@@ -242,13 +260,35 @@ def test_text_after_a_self_closed_icon_is_kept():
             assert [leaf.text for leaf in leaves(f"<p>{icon}The article.</p>{rest}")] == ["The article."], icon
 
 
+@pytest.mark.parametrize("part", ["<svg ", "<a ", '<a "', "<a '", '<a ">"', "<!--", "<div>a", "</x>", "<svg>", "&lt", "<a ======", "<svg =/ "])
+def test_broken_pages_are_read_in_linear_time(part):
+    start = time.process_time()
+    leaves(part * (1_000_000 // len(part)) + "\">")
+    assert time.process_time() - start < 5
+
+
+def test_text_after_broken_quotes_is_kept():
+    page = "<p>One</p><p title='a > b'>Two</p><p title=\"never closed>Three</p><p>It's > four</p>"
+    assert [leaf.text for leaf in leaves(page)] == ["One", "Two", "Three", "It's > four"]
+
+
+def test_pages_without_telling_names_keep_their_main_text(data_dir):
+    rows = pq.read_table(f"{data_dir}/sf0.01/pages.parquet", columns=["html"])["html"].to_pylist()
+    pages = [leaves(page or "") for page in rows]
+    net, held = extraction.train(pages[:150]), pages[150:]
+    main = np.concatenate([[extraction.role(leaf) for leaf in page] for page in held])
+    for plain in (False, True):
+        found = np.concatenate(extraction.label([extraction.unnamed(page, plain) for page in held], net))
+        assert (found == main).mean() > 0.97
+
+
 def test_operators_take_empty_tables(spark):
     docs, labels = table(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for result in (ngram_join.near_duplicates(docs), vector_dedup.near_duplicates(vectors), quality.rate(docs, labels),
-                   context_mixing.score_texts(docs, docs), personal_data.find_personal_data(docs),
+                   context_mixing.score_texts(docs, F.lit(True)), personal_data.find_personal_data(docs),
                    language_id.identify(docs, language_id.fit(docs)), mixing.mix_sources(docs), sharding.assign_shards(docs),
                    decontamination.find_passages(docs, benchmark), extraction.extract_text(pages, extraction.fit(pages))):
         assert result.count() == 0
