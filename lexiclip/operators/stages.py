@@ -11,13 +11,14 @@ once.  Failures come back as rows, never as a failed job:
 * annotators run phrase kinds before word kinds; a :class:`ModelError`
   empties that segment and kind only, any other error the whole segment.
 
-Spark may run a task more than once (a lost executor, speculation), so the
-caller's functions must be idempotent; write their results before branching
-on them.
+Spark may run a task more than once (a lost executor, speculation, a batch that
+is replayed).  :func:`journalled` writes each answer down as it comes, so that a
+repeated call finds it instead of reaching the service again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiclip.sources.files import read_file, replace_file
+
 
 class ServiceError(Exception):
     """A transient failure of an external service: worth another attempt."""
@@ -36,6 +39,14 @@ class ModelError(Exception):
     """A failure of the annotation model for one segment and kind."""
 
 
+class RecordedError(Exception):
+    """Any other failure of a call, by its original kind and message."""
+
+
+def _told(exc: Exception) -> str:
+    return str(exc) if isinstance(exc, RecordedError) else f"{type(exc).__name__}: {exc}"
+
+
 # ---------------------------------------------------------------- media stages
 
 MEDIA_RESULT = ("status string, attempts int, output string, error string")
@@ -48,13 +59,42 @@ def _run_with_retries(fn: Callable[[dict], str], row: dict, attempts: int,
             return "success", n, fn({**row, "attempt": n}), None
         except ServiceError as exc:
             if n == attempts:
-                return "failed", n, None, f"{type(exc).__name__}: {exc}"
+                return "failed", n, None, _told(exc)
             sleep(base_delay * 2 ** (n - 1))
         except Exception as exc:  # recorded as the row's outcome, not retried
-            return "failed", n, None, f"{type(exc).__name__}: {exc}"
+            return "failed", n, None, _told(exc)
     return "failed", 0, None, "no attempt"
 
 
+def journalled(fn: Callable[[dict], str], folder: str, key: Sequence[str]) -> Callable[[dict], str]:
+    """``fn`` with a journal of its answers under ``folder``, a shared one.
+
+    An answer belongs to the ``key`` columns of the row and to the attempt.  A call
+    whose answer is in the journal returns it, or fails with the same message and
+    kind of error, without calling ``fn``.
+    """
+    def call(row: dict) -> str:
+        name = json.dumps([*[str(row[k]) for k in key], row["attempt"]])
+        path = f"{folder}/{hashlib.sha256(name.encode()).hexdigest()}.json"
+        answer = read_file(path)
+        if answer is None:
+            try:
+                answer = {"output": fn(row)}
+            except ServiceError as exc:
+                answer = {"busy": str(exc)}
+            except Exception as exc:  # recorded as this attempt's answer
+                answer = {"error": f"{type(exc).__name__}: {exc}"}
+            replace_file(path, json.dumps(answer).encode())
+        else:
+            answer = json.loads(answer)
+        if "busy" in answer:
+            raise ServiceError(answer["busy"])
+        if "error" in answer:
+            raise RecordedError(answer["error"])
+        return answer["output"]
+    return call
+
+
 def media_stage(objects: DataFrame, fn: Callable[[dict], str], key: Sequence[str],
                 attempts: int = 3, base_delay: float = 1.0, partitions: int | None = None,
                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:

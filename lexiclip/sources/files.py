@@ -24,6 +24,25 @@ def open_store(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(address) if ":/" in address else (fs.LocalFileSystem(), address)
 
 
+def replace_file(address: str, content: bytes | pa.Buffer) -> None:
+    """Write a whole file at once; readers see the old one or the new one, never a part."""
+    store, path = open_store(address)
+    store.create_dir(path.rpartition("/")[0], recursive=True)
+    part = f"{path}.{uuid.uuid4().hex}"
+    with store.open_output_stream(part, compression=None) as out:
+        out.write(content)
+    store.move(part, path)
+
+
+def read_file(address: str) -> bytes | None:
+    """The content of a file, None if there is none."""
+    store, path = open_store(address)
+    if store.get_file_info(path).type != fs.FileType.File:
+        return None
+    with store.open_input_stream(path, compression=None) as file:
+        return file.read()
+
+
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's ``content`` (string) to ``{root}/{name}``; returns the number of files.
 
@@ -31,15 +50,9 @@ def write_files(files: DataFrame, root: str) -> int:
     stay as they are.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = open_store(root)
         for batch in batches:
             for name, content in zip(batch.column("name"), batch.column("content")):
-                path = f"{top}/{name.as_py()}"
-                store.create_dir(path.rpartition("/")[0], recursive=True)
-                part = f"{path}.{uuid.uuid4().hex}"
-                with store.open_output_stream(part, compression=None) as out:
-                    out.write(content.as_buffer())
-                store.move(part, path)
+                replace_file(f"{root}/{name.as_py()}", content.as_buffer())
             yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
 
     written = files.select("name", "content").mapInArrow(write, "n long")
