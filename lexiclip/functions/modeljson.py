@@ -18,6 +18,21 @@ NUMERIC_TYPES_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUB
 INTEGER_TEXT_RE = r"^-?[0-9]+$"
 
 
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_fields(text: Column) -> Column:
+    """The fields of a JSON object, their values as text; NULL if the text is anything else.
+
+    The text may have any length.  Parsing stops where the first value ends, so it is
+    read as part of a list and of an object: what follows it would break one of them.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
+    held = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "map<string,map<string,string>>", STRICT)
+    return F.when((F.size(listed) == 1) & (F.size(held) == 1), F.get(listed, F.lit(0)))
+
+
 def recover_json(reply: Column) -> Column:
     """The JSON object text inside a model reply.
 

@@ -43,7 +43,7 @@ docs AS (
          WHEN coalesce(len(segs), 0) = 0 THEN 'empty'
          WHEN list_bool_or(list_transform(segs, lambda x: json_extract(x, '$.start') IS NULL
                                               OR json_extract(x, '$.end') IS NULL
-                                              OR json_extract(x, '$.text') IS NULL)) THEN 'missing_field'
+                                              OR coalesce(json_type(x, '$.text'), 'NULL') = 'NULL')) THEN 'missing_field'
          WHEN list_bool_or(list_transform(segs, lambda x:
                  NOT (json_type(x, '$.start') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                       OR (json_type(x, '$.start') = 'VARCHAR'

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclip.functions.codes import clock
+from lexiclip.functions.modeljson import object_fields
 from lexiclip.functions.text import strip_ws
 from lexiclip.operators.ordered import index_bucket, ordered_positions, ordered_text
 from lexiclip.sources.files import write_files
@@ -34,7 +35,8 @@ def _number(s: Column, key: str) -> Column:
 
 
 def _missing(s: Column) -> Column:
-    return _get(s, "start").isNull() | _get(s, "end").isNull() | _get(s, "text").isNull()
+    return (_get(s, "start").isNull() | _get(s, "end").isNull()
+            | F.coalesce(F.schema_of_variant(_get(s, "text")) == "VOID", F.lit(True)))
 
 
 def _bad_number(s: Column) -> Column:
@@ -48,7 +50,7 @@ def _segments(output: Column) -> Column:
 
 
 def _reason(output: Column) -> Column:
-    top = F.from_json(output, "map<string,string>")
+    top = object_fields(output)
     is_obj = top.isNotNull()
     has_key = F.coalesce(F.map_contains_key(top, "segments"), F.lit(False))
     segs = _segments(output)

@@ -110,3 +110,20 @@ def test_rankings_equal_plain_python(spark, data_dir):
     top = analytics.top_units(spark, f"{data_dir}/sf0.001").collect()
     number = next(f for f in top[0].__fields__ if isinstance(top[0][f], int))
     assert [r[number] for r in top] == counts and all(uses[r.label, r.kind] == r[number] for r in top)
+
+
+def test_recognition_documents_are_whole_json_objects(spark):
+    from lexiclip.sources.asr import document_status
+    segment = '{"start": 0, "end": 1, "text": "x"}'
+    # Documents made up for the test, each with the reason it is rejected for.
+    cases = {
+        f'{{"segments": [{segment}]}}': None, ' {"other": 1}\n': None,
+        f"{{'segments': [{segment}]}}": "not_json", f'{{"segments": [{segment}]}} and more': "not_json",
+        f'{{"segments": [{segment}]}}{{"segments": []}}': "not_json", f'{{"segments": [{segment}]}}, {{}}': "not_json",
+        f'{{"segments": [{segment}]}}]': "not_json", f'{{"segments": [{segment}]}}}}': "not_json",
+        '{"segments": [{"start": NaN, "end": 1, "text": "x"}]}': "not_json", f"[{segment}]": "not_json", "": "not_json",
+        'null': "not_json", '{"segments": [{"start": 0, "end": 1, "text": null}]}': "missing_field",
+        '{"segments": [{"start": "x", "end": 1, "text": ""}]}': "bad_number", '{"segments": []}': "empty"}
+    docs = spark.createDataFrame([("u", text) for text in cases], "video_uid string, output string")
+    got = document_status(docs.selectExpr("*", "timestamp'2025-01-01' produced_at")).collect()
+    assert {r.output: r.reason for r in got} == cases
