@@ -9,7 +9,7 @@ when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclip.functions import modeljson as J
@@ -20,14 +20,18 @@ BATCH_ORDER = ("requested_at", "attempt", "video_uid", "ann_no")
 OCCURRENCE_KEY = ("segment_id", "fine_id", "span_start", "span_end")
 
 
+def _reply() -> tuple[Column, Column]:
+    """What a ``response`` is ('empty', 'invalid' or 'ok'), and the texts of its annotations."""
+    is_list, elements = J.annotation_list(J.recover_json(F.col("response")))
+    empty = F.col("response").isNull() | (F.col("response") == "")
+    return F.when(empty, F.lit("empty")).when(~is_list, F.lit("invalid")).otherwise("ok"), elements
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per list element of each reply (``outcome`` 'ok'), or one row
     per reply that is empty ('empty') or holds no annotation list ('invalid').
     Repeats and attempts are all kept."""
-    text = J.recover_json(F.col("response"))
-    is_list, elements = J.annotation_list(text)
-    empty = F.col("response").isNull() | (F.col("response") == "")
-    outcome = F.when(empty, F.lit("empty")).when(~is_list, F.lit("invalid")).otherwise("ok")
+    outcome, elements = _reply()
     none = F.array(F.struct(F.lit(None).cast("int").alias("ann_no"),
                             F.lit(None).cast("string").alias("annotation")))
     items = F.when(outcome == "ok",
@@ -39,6 +43,27 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                             F.inline(items))
 
 
+def backlog(segments: DataFrame, videos: DataFrame, responses: DataFrame,
+            kinds: tuple[str, ...] = ("phrase", "word")) -> DataFrame:
+    """What is still to be annotated: each segment and kind without a readable reply.
+
+    An empty reply is readable: it says that there is nothing to annotate.
+    ``attempts`` counts the tries so far, ``last_asked`` is the latest.  Segments of
+    videos that are not stored need no reply.
+    """
+    key = ["video_uid", "segment_index", "kind"]
+    replies = (responses.where(F.col("kind").isin(*kinds))
+               .select(*key, "attempt", "requested_at", (_reply()[0] != "invalid").alias("readable"))
+               .groupBy(*key).agg(F.max("readable").alias("readable"), F.count_distinct("attempt").alias("attempts"),
+                                  F.max("requested_at").alias("last_asked")))
+    wanted = (segments.select(F.col("id").alias("segment_id"), "video_id", "segment_index")
+              .join(videos.select(F.col("id").alias("video_id"), "video_uid"), "video_id")
+              .withColumn("kind", F.explode(F.array(*map(F.lit, kinds)))))
+    return (wanted.join(replies, key, "left").where(~F.coalesce("readable", F.lit(False)))
+            .select("segment_id", "kind", "video_uid", "segment_index",
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_asked"))
+
+
 def video_ids(videos: DataFrame) -> DataFrame:
     """uid -> id (the smallest id when a uid repeats)."""
     return videos.groupBy("video_uid").agg(F.min("id").alias("video_id"))

@@ -77,6 +77,34 @@ def star_audit(occurrences: DataFrame, segments: DataFrame, units: DataFrame,
         none.cast("int").alias("span_start"), none.cast("int").alias("span_end"), F.lit(1).cast("long").alias("n")))
 
 
+def repair(occurrences: DataFrame, segments: DataFrame, units: DataFrame,
+           videos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every stored segment and occurrence with the reason to set it aside, NULL for those that stay.
+
+    Segments go for ``unknown_video``.  Occurrences go for ``unknown_segment`` (also one that
+    is set aside), ``unknown_unit``, ``bad_span`` or ``repeated``: of sound ones with the same
+    segment, unit and span the earliest stays, and ``copies`` counts them.
+    """
+    known = videos.select(F.col("id").alias("video_id"), F.lit(True).alias("_video"))
+    judged = segments.join(known, "video_id", "left").withColumn(
+        "reason", F.when(F.col("_video").isNull(), F.lit("unknown_video"))).select(*segments.columns, "reason")
+    sound = judged.where("reason is null").select(F.col("id").alias("segment_id"), F.length("text").alias("_chars"))
+    listed = units.select(F.col("id").alias("fine_id"), F.lit(True).alias("_unit"))
+    start, end = F.col("evidence.span.start"), F.col("evidence.span.end")
+    inside = F.coalesce((start >= 0) & (start < end) & (end <= F.col("_chars")), start.isNull() & end.isNull())
+    reason = (F.when(F.col("_chars").isNull(), F.lit("unknown_segment")).when(F.col("_unit").isNull(), F.lit("unknown_unit"))
+               .when(~F.coalesce(inside, F.lit(False)), F.lit("bad_span")))
+    # A key may own many rows, so the first is found by aggregation and only a row's number is compared.
+    rows = (occurrences.withColumn("_row", F.monotonically_increasing_id())
+            .join(sound, "segment_id", "left").join(listed, "fine_id", "left").withColumn("reason", reason)
+            .withColumn("_start", start).withColumn("_end", end).checkpoint())
+    first = (rows.where("reason is null").groupBy("segment_id", "fine_id", "_start", "_end")
+             .agg(F.min_by("_row", F.struct("created_at", "_row")).alias("_row"), F.count(F.lit(1)).alias("copies"))
+             .select("_row", "copies"))
+    repeated = F.when(F.col("reason").isNull() & F.col("copies").isNull(), F.lit("repeated")).otherwise(F.col("reason"))
+    return judged, rows.join(first, "_row", "left").select(*occurrences.columns, repeated.alias("reason"), "copies")
+
+
 def lexicon_review(units: DataFrame, occurrences: DataFrame, segments: DataFrame) -> DataFrame:
     """Pending units with their distinct uses, the videos that show them, and
     the active senses of the same kind, language and lower-cased label."""

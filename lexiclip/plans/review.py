@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiclip.operators import review as R
 from lexiclip.plans.intake import UPLOAD_EVENT_DECODE_SQL
+from lexiclip.session import run_dir
 from lexiclip.sources.events import decode_push
-from lexiclip.sources.tables import read_table
+from lexiclip.sources.tables import materialize, read_table, write_version
 from lexiclip.streaming.intake import accepted_rows
 
 
@@ -57,6 +59,38 @@ UNION ALL SELECT 'unknown_video', id, NULL, NULL, NULL, 1 FROM segments
 """
 
 
+def repair_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the repaired ``segments`` and ``occurrences`` under ``out``, and what was set aside with its reason.
+
+    Returns the occurrences that stay, with the number of their copies.
+    """
+    segments, occurrences = (materialize(spark, rows, f"{out}/judged/{name}") for name, rows in zip(
+        ("segments", "occurrences"), R.repair(*_tables(spark, root, "occurrences", "segments", "fine_units", "videos"))))
+    for name, rows in (("segments", segments), ("occurrences", occurrences)):
+        columns = [c for c in rows.columns if c not in ("reason", "copies")]
+        write_version(rows.where("reason is null").select(columns), f"{out}/{name}.parquet")
+        write_version(rows.where("reason is not null").select(*columns, "reason"), f"{out}/set_aside/{name}")
+    return occurrences.where("reason is null")
+
+
+def dataset_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Rid the stored dataset of everything that the audit reports; the occurrences that stay."""
+    return repair_dataset(spark, root, run_dir(spark, "dataset_repair")).select(
+        "segment_id", "fine_id", F.col("evidence.span.start").alias("span_start"),
+        F.col("evidence.span.end").alias("span_end"), "created_at", "copies")
+
+
+DATASET_REPAIR_SQL = """
+SELECT o.segment_id, o.fine_id, evidence.span.start AS span_start, evidence.span."end" AS span_end,
+       min(created_at) AS created_at, count(*) AS copies
+FROM occurrences o JOIN segments s ON s.id = o.segment_id
+WHERE s.video_id IN (SELECT id FROM videos) AND o.fine_id IN (SELECT id FROM fine_units)
+  AND ((evidence.span.start IS NULL AND evidence.span."end" IS NULL)
+       OR (evidence.span.start >= 0 AND evidence.span.start < evidence.span."end" AND evidence.span."end" <= length(s.text)))
+GROUP BY ALL
+"""
+
+
 def lexicon_review(spark: SparkSession, root: str) -> DataFrame:
     """Pending lexicon units with their use and the approved senses they may repeat."""
     return R.lexicon_review(*_tables(spark, root, "fine_units", "occurrences", "segments"))
