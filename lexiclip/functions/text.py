@@ -22,7 +22,6 @@ TOKEN_RE = f"[{WORD_CHAR}]+"
 VOWELS = "aeiouy" + "".join(
     c for c in map(chr, range(0xC0, 0x2000))
     if c.islower() and len(d := unicodedata.normalize("NFD", c)) > 1 and d[0] in "aeiouy")
-SENTENCE_END_RE = "[.!?]+"
 
 
 def lit_re(pattern: str) -> Column:
@@ -39,39 +38,45 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, lit_re(TOKEN_RE), F.lit(0))
 
 
-def readability_words(col: Column) -> Column:
-    """Words for readability: the white-space pieces left after removing every
-    character that is not a letter, digit or white space."""
-    cleaned = F.regexp_replace(col, f"[^{WORD_CHAR}{WHITE_SPACE}]", "")
-    return F.filter(F.split(cleaned, f"[{WHITE_SPACE}]+"), lambda w: w != "")
+# Spelled as a range first, so that plain letters are told apart without a look at the list.
+_ACCENTED = rf"[\x{{C0}}-\x{{1FFF}}&&[{VOWELS[6:]}]]"
+_INSIDE = f"[^{WHITE_SPACE}]"
 
 
-def syllables(word: Column) -> Column:
-    """Vowel groups, less a final silent e (not after l), at least one."""
-    w = F.lower(word)
-    groups = F.regexp_count(w, lit_re(f"[{VOWELS}]+"))
-    silent = (w.endswith("e") & ~w.endswith("le")).cast("int")
-    return F.greatest(F.lit(1), groups - silent)
+def plain_words(col: Column) -> Column:
+    """The text's words in lower case, apart by white space: only letters, digits and white
+    space stay, and every accented vowel reads as an a."""
+    cleaned = F.regexp_replace(F.coalesce(col, F.lit("")), f"[^{WORD_CHAR}{WHITE_SPACE}]", "")
+    return F.regexp_replace(F.lower(cleaned), _ACCENTED, "a")
 
 
-def syllable_count(words: Column) -> Column:
-    return F.aggregate(words, F.lit(0).cast("long"),
-                       lambda acc, w: acc + syllables(w).cast("long"))
+def word_count(plain: Column) -> Column:
+    """The number of words of :func:`plain_words`."""
+    return F.regexp_count(plain, lit_re(f"{_INSIDE}+")).cast("long")
 
 
-def has_word(col: Column) -> Column:
-    return col.rlike(f"[{WORD_CHAR}]")
+def syllable_count(plain: Column) -> Column:
+    """Syllables of :func:`plain_words`: per word its vowel groups, less a final
+    silent e (not after l), and at least one.
 
+    Counted over the whole text: all groups, less all silent ones, and one more for
+    each word that has no group left.
+    """
+    groups = F.regexp_count(plain, lit_re("[aeiouy]+"))
+    silent = F.regexp_count(plain, lit_re(f"(?<!l)e(?!{_INSIDE})"))
+    consonants = f"[^aeiouy{WHITE_SPACE}]"
+    bare = F.regexp_count(plain, lit_re(
+        f"(?<!{_INSIDE})(?:{consonants}++|{consonants}*+[aeiouy]*(?<!l)e)(?!{_INSIDE})"))
+    return (groups - silent + bare).cast("long")
 
-def sentence_pieces(col: Column) -> Column:
-    """Pieces of the text between runs of sentence-ending marks."""
-    return F.split(F.coalesce(col, F.lit("")), SENTENCE_END_RE, -1)
+
+# From its first word character on, a piece between sentence ends is met once.
+_PIECE = f"[{WORD_CHAR}][^.!?]*+"
 
 
 def sentence_count(col: Column) -> Column:
     """Pieces between runs of . ! ? that hold a word; at least one."""
-    n = F.size(F.filter(sentence_pieces(col), has_word))
-    return F.greatest(F.lit(1), n).cast("long")
+    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(col, F.lit("")), lit_re(_PIECE))).cast("long")
 
 
 def grade(words: Column, sentences: Column, syll: Column) -> Column:
@@ -94,15 +99,13 @@ def grade(words: Column, sentences: Column, syll: Column) -> Column:
 # joined text exactly, in any grouping of consecutive texts.
 
 def sentence_summary(col: Column) -> Column:
-    pieces = sentence_pieces(col)
-    n = F.size(pieces)
-    inner = F.size(F.filter(F.slice(pieces, 2, F.greatest(n - 2, F.lit(0))), has_word))
-    return F.struct(
-        (n > 1).alias("has_end"),
-        has_word(F.element_at(pieces, 1)).alias("lead"),
-        F.when(n > 2, inner).otherwise(F.lit(0)).cast("long").alias("inner"),
-        has_word(F.element_at(pieces, -1)).alias("trail"),
-    )
+    text = F.coalesce(col, F.lit(""))
+    has_end = text.rlike("[.!?]")
+    lead = text.rlike(rf"\A[^.!?{WORD_CHAR}]*+[{WORD_CHAR}]")
+    trail = text.rlike(rf"(?:\A|[.!?])[^.!?{WORD_CHAR}]*+{_PIECE}\z")
+    inner = F.regexp_count(text, lit_re(_PIECE)) - lead.cast("int") - trail.cast("int")
+    return F.struct(has_end.alias("has_end"), lead.alias("lead"),
+                    F.when(has_end, inner).otherwise(F.lit(0)).cast("long").alias("inner"), trail.alias("trail"))
 
 
 def summary_zero() -> Column:

@@ -112,12 +112,11 @@ def video_rollup(rows: DataFrame) -> DataFrame:
 
 def readability(segments: DataFrame) -> DataFrame:
     """Word, sentence and syllable counts and Flesch-Kincaid grade per segment."""
-    words = T.readability_words(F.coalesce(F.col("text"), F.lit("")))
-    counted = segments.select(
-        F.col("id").alias("segment_id"),
-        F.size(words).cast("long").alias("word_count"),
+    plain = F.col("_plain")
+    counted = segments.select("id", "text", T.plain_words(F.col("text")).alias("_plain")).select(
+        F.col("id").alias("segment_id"), T.word_count(plain).alias("word_count"),
         T.sentence_count(F.col("text")).alias("sentence_count"),
-        T.syllable_count(words).alias("syllable_count"))
+        T.syllable_count(plain).alias("syllable_count"))
     return counted.withColumn(
         "grade", T.grade(F.col("word_count"), F.col("sentence_count"), F.col("syllable_count")))
 
@@ -130,11 +129,10 @@ def difficulty_features(rows: DataFrame) -> DataFrame:
     counts fold per time bucket and then per video (see
     ``functions.text.sentence_summary``).
     """
-    words = T.readability_words(F.col("text"))
-    per_segment = rows.select(
+    per_segment = rows.withColumn("_plain", T.plain_words(F.col("text"))).select(
         "video_uid", "t_start", "t_end", "segment_id", "text",
-        F.size(words).cast("long").alias("_w"),
-        T.syllable_count(words).alias("_y"),
+        T.word_count(F.col("_plain")).alias("_w"),
+        T.syllable_count(F.col("_plain")).alias("_y"),
         T.sentence_summary(F.col("text")).alias("_s"))
     item = F.when(F.col("text").isNotNull(),
                   F.struct("t_start", "segment_id", F.col("_s").alias("s")))
