@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lexiclip.operators import segments as G
 from lexiclip.operators.annotations import video_ids
+from lexiclip.operators.ordered import time_bucket
 from lexiclip.plans import sql_text
+from lexiclip.schemas import TABLES
 from lexiclip.session import run_dir, shared_dir
 from lexiclip.sources import asr as R
+from lexiclip.sources.buckets import BucketTable
 from lexiclip.sources.tables import materialize, read_table, write_version
 
 NOW = "2025-07-01T00:00:00Z"
@@ -189,6 +192,31 @@ def load_segments(spark: SparkSession, docs: DataFrame, videos: DataFrame,
     return table, batch
 
 
+def segment_table(spark: SparkSession, path: str) -> BucketTable:
+    """The segments table in buckets: a stretch of time of a video lies in one of them."""
+    return BucketTable(spark, path, TABLES["segments"], [F.col("video_id"), time_bucket(F.col("t_start"))])
+
+
+def segment_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the newest day of recognition documents into a segments table in buckets.
+
+    Only the buckets that these documents touch are written anew.  Returns the segments
+    that they brought or changed, with the files they are in now.
+    """
+    out = run_dir(spark, "segment_delivery")
+    table = segment_table(spark, f"{out}/segments")
+    table.create(read_table(spark, root, "segments"))
+    docs = read_table(spark, root, "asr_documents")
+    newest = docs.agg(F.max("produced_at")).first()[0]
+    docs = docs.where(F.col("produced_at") > F.lit(newest) - F.expr("interval 1 day"))
+    batch = materialize(spark, _batch(R.document_status(docs), read_table(spark, root, "videos")).drop("video_uid"), f"{out}/batch")
+    before = table.manifest().agg(F.max("last_id")).first()[0] or 0
+    table.merge(batch, lambda stored, new, next_id: G.upsert(stored, new, NOW, next_id))
+    changed = table.read().join(batch.select(*G.SEGMENT_KEY).distinct(), list(G.SEGMENT_KEY), "left_semi")
+    return changed.select("video_id", "t_start", "text", F.col("id").alias("segment_id"), "t_end",
+                          (F.col("id") > before).alias("is_new"))
+
+
 def transcript_load(spark: SparkSession, root: str) -> DataFrame:
     """The whole transcript job: parse, reject, upsert, export subtitles, archive.
 
