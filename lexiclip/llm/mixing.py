@@ -66,16 +66,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float
     """``docs`` with each row repeated by its count, plus ``copy`` (from 0), in random order.
 
     Rows with a count of 0 are absent.  Rows that repeat a doc_id share its
-    count.  An empty table stays empty.  A column named ``copy`` is replaced.
+    count; rows without one share it if their texts are equal.  An empty table stays empty.  A column named ``copy`` is replaced.
     """
-    docs = docs.drop("copy")
+    docs, key = docs.drop("copy"), [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text").cast("string"))]
     # Written first, so that its size is known when the join is planned: a short list of
     # sources is sent to the documents, a long one is joined by shuffling.
     rates = materialize(docs.sparkSession, repetition_rates(docs, weights, epochs).withColumnRenamed("source", "_source"),
                         f"{run_dir(docs.sparkSession, 'source_rates')}/rates")
     drawn = (docs.join(rates, docs.source.eqNullSafe(F.col("_source")))
-                 .withColumn("_n", poisson_count(F.col("rate"), F.col("doc_id"), F.lit(seed)))
+                 .withColumn("_n", poisson_count(F.col("rate"), *key, F.lit(seed)))
                  .where("_n > 0").drop("_source", "rate"))
     copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).drop("_n")
-    return (copies.withColumn("_at", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
+    return (copies.withColumn("_at", F.xxhash64(*key, "copy", F.lit(seed + 1)))
                   .repartition("_at").sortWithinPartitions("_at").drop("_at"))

@@ -1,9 +1,10 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles.
 
 Documents whose shingle sets are equal form one class first, so exact copies
-never meet pairwise.  Classes that agree on a group of minimum hashes share a
-tile; within a tile only sets of compatible size are compared, first by hashed
-bitmap signatures: a signature keeps, for each of its bits, the parity of the
+never meet pairwise.  Sets are banded by size, so that sets of compatible size lie
+in the same or in neighbouring bands; those that also agree on a group of minimum
+hashes share a tile.  Within a tile sets are compared first by hashed bitmap
+signatures: a signature keeps, for each of its bits, the parity of the
 shingles hashed there, so the bits in which two signatures differ never exceed
 the shingles in which the sets differ, and the overlap is bounded from above.
 What passes is only a candidate.  Connected candidates then come together with
@@ -30,6 +31,7 @@ from lexiclip.sources.tables import materialize
 
 WIDTH = 5            # words in a shingle
 PERCENT = 80         # least similarity of a link, in percent
+BAND = 1.2500001     # sizes whose ratio is below it share a band or lie in neighbouring ones
 KEYS, AGREE = 20, 3  # tile keys per set, and minimum hashes that form one key
 BITS = 1024          # bits of a signature
 TILE_ROWS = 8192     # signatures compared in one task at once, at most
@@ -182,11 +184,15 @@ def _grouped(docs: DataFrame) -> DataFrame:
     classes = materialize(spark, facts.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
         *[F.any_value(c).alias(c) for c in ("n_shingles", "keys", "bits")]), f"{folder}/classes")
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rows = keyed.join(shared, "key").join(classes.select("node", "n_shingles", "bits"), "node")
+    # A set is in the tile of its own band and in the next one, where it meets larger sets only.
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(BAND)))
+    keyed = classes.select("node", F.explode("keys").alias("key"), band.alias("own")).withColumn(
+        "band", F.explode(F.array("own", F.col("own") + 1)))
+    shared = (keyed.groupBy("key", "band").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("own") == F.col("band")).alias("larger"))
+                   .where("n > 1 and larger").drop("n", "larger"))
+    rows = keyed.drop("own").join(shared, ["key", "band"]).join(classes.select("node", "n_shingles", "bits"), "node")
     maybe = connected_components(
-        tiles(rows, ["key"], "node", F.lit(1), TILE_ROWS)
+        tiles(rows, ["key", "band"], "node", F.lit(1), TILE_ROWS)
         .select("tile", "piece", "crossed", "node", "n_shingles", "bits")
         .mapInArrow(_candidates, "a long, b long")).withColumnRenamed("id", "node")
     whole = classes.select("node", "doc_id", "n_shingles").join(maybe, "node").join(texts, "doc_id")

@@ -133,9 +133,11 @@ def test_likelihood_baseline_is_exact_and_the_model_better(spark):
 
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(4)
-    model = context_mixing.Model(draw.normal(0.3, 0.1, (48, 6)), draw.normal(0, 3, (48, context_mixing.BUCKETS)))
-    keys = np.int64(0x6162636465) * 256 + np.arange(256)
-    seen = [context_mixing.counted(keys, draw.integers(0, 50, 256), order) for order in range(1, 6)]
+    orders = context_mixing.ORDERS
+    gates = 8 * (orders + 1)
+    model = context_mixing.Model(draw.normal(0.3, 0.1, (gates, orders + 1)), draw.normal(0, 3, (gates, context_mixing.BUCKETS)))
+    keys = np.int64(int.from_bytes(b"abcdef"[:orders])) * 256 + np.arange(256)
+    seen = [context_mixing.counted(keys, draw.integers(0, 50, 256), order) for order in range(1, orders + 1)]
     assert (10 ** context_mixing.byte_log10(keys, seen, model)).sum() == pytest.approx(1)
 
 
@@ -191,6 +193,12 @@ def test_mixing_draws_poisson_counts(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mix_sources(docs.repartition(7), weights).collect()))
 
 
+def test_rows_without_an_id_are_drawn_each(spark):
+    docs = table(spark, made_up(400)).withColumn("doc_id", F.lit(None).cast("long")).withColumn("source", F.lit("s"))
+    kept = mixing.mix_sources(docs, spark.createDataFrame([("s", 1.0)], "source string, weight double"), epochs=0.5).count()
+    assert 120 < kept < 280
+
+
 def test_shards_are_balanced_and_slots_gapless(spark):
     texts = made_up(400) + ["copy of one text"] * 300 + ODD[:7]
     got = sharding.assign_shards(table(spark, texts), 8).toPandas()
