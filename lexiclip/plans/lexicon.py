@@ -12,6 +12,7 @@ from lexiclip.operators.alerts import (failure_alerts, missing_phrase_alerts,
                                        missing_word_alerts)
 from lexiclip.operators.ordered import index_bucket, ordered_text
 from lexiclip.plans import sql_text
+from lexiclip.plans.annotations import insert_batch
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import materialize, read_table, write_version
 
@@ -122,10 +123,8 @@ def rule_annotations(chosen: DataFrame) -> DataFrame:
 def rule_annotate(spark: SparkSession, root: str) -> DataFrame:
     """The model-free annotator end to end; writes the new occurrences table."""
     stored = read_table(spark, root, "occurrences")
-    batch = rule_annotations(_chosen(spark, root))
-    new = N.insert_occurrences(stored, batch, order=("segment_id", "span_start", "kind"))
     out = run_dir(spark, "rule_annotate")
-    new = materialize(spark, new, f"{out}/inserted")
+    new = insert_batch(stored, rule_annotations(_chosen(spark, root)), out, order=("segment_id", "span_start", "kind"))
     write_version(stored.unionByName(N.occurrence_rows(new, NOW)), f"{out}/occurrences")
     return new.select("segment_id", "fine_id", "span_start", "span_end",
                       "textual_comprehensibility", "reliability_score", "detection_method")
