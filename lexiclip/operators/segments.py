@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiclip.operators.ordered import dense_ids
+from lexiclip.operators.ordered import dense_ids, index_bucket, ordered_positions
 
 SEGMENT_KEY = ("video_id", "t_start", "text")
+CONTEXT_BLOCK = 1024     # segments whose contexts are made together; above any context's size
 
 
 def fold_batch(batch: DataFrame) -> DataFrame:
@@ -55,6 +56,26 @@ def positions(batch: DataFrame, table: DataFrame) -> DataFrame:
             .select("video_id", "position", F.col("id").alias("segment_id")))
 
 
+def with_context(segments: DataFrame, around: int = 5) -> DataFrame:
+    """``segments`` with ``context``: what is said from ``around`` segments before to as many after.
+
+    Texts come one per line in (segment_index, id) order, the segment's own among
+    them.  A video is cut into blocks that overlap by ``around`` segments, so a
+    recording of any length is spread over tasks.
+    """
+    order = [F.col("segment_index"), F.col("id")]
+    placed = ordered_positions(segments.select("video_id", "segment_index", "id", "text"), ["video_id"],
+                               index_bucket(F.col("segment_index")), order, name="place", start=0)
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("place") + shift) / CONTEXT_BLOCK) for shift in (-around, 0, around)]))
+    near = (placed.withColumn("block", F.explode(blocks)).groupBy("video_id", "block")
+            .agg(F.array_sort(F.collect_list(F.struct("place", "id", "text"))).alias("near")))
+    lines = F.transform("near", lambda s, i: F.struct(s["place"], s["id"], F.array_join(F.transform(
+        F.slice("near", F.greatest(F.lit(1), i + 1 - around), F.least(i, F.lit(around)) + 1 + around), lambda t: t["text"]), "\n")
+        .alias("context")))
+    own = near.select("block", F.inline(lines)).where(F.floor(F.col("place") / CONTEXT_BLOCK) == F.col("block"))
+    return segments.join(own.select("id", "context"), "id").select(*segments.columns, "context")
+
+
 def last_segment_end(segments: DataFrame) -> DataFrame:
     """Per video id, the t_end of the segment with the largest index (ties:
     larger id): the end of the transcript in list order."""

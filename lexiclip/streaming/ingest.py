@@ -65,11 +65,14 @@ class Services:
     ``transcriber`` returns a recognition document as JSON and ``transcoder`` the
     path of a streaming manifest.  Both get a dict with ``object_key``, ``etag``,
     ``video_uid``, ``storage_path`` and ``attempt``.  ``annotators`` are described in
-    :mod:`lexiclip.operators.stages`; ``model`` names them in stored occurrences.
+    :mod:`lexiclip.operators.stages`; a segment's ``context`` tells them what is said
+    up to ``context`` segments before and after it.  ``model`` names them in stored
+    occurrences.
     """
     transcriber: Callable[[dict], str] | None = None
     transcoder: Callable[[dict], str] | None = None
     annotators: Sequence[S.Annotator] = ()
+    context: int = 5
     model: str = "annotators"
     attempts: int = 3
     base_delay: float = 1.0
@@ -192,7 +195,8 @@ def _annotated(t: IngestTables, services: Services, segments: DataFrame, ids: Da
             "video_id", "segment_index", "kind", "fine_id", "label", "pos", "definition",
             F.col("start").alias("span_start"), F.col("end").alias("span_end"))
         S.annotate_segments(
-            segments.select("video_id", "segment_index", "t_start", "t_end", "text", "lang"), candidates,
+            G.with_context(segments, services.context).select(
+                "video_id", "segment_index", "t_start", "t_end", "text", "lang", "context"), candidates,
             services.annotators).withColumn("ann_no", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     found = t.spark.read.parquet(path).join(ids, "video_id")
     # Written as a reply, so that one set of rules decides what a valid annotation is.

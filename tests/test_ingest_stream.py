@@ -145,6 +145,7 @@ def test_a_replayed_batch_calls_no_service_twice(spark, data_dir, scratch):
 
     def annotator(segment, candidates):
         called("annotate")
+        assert segment["context"] == "give up 0\ngive up 1\ngive up 2"
         if segment["text"] == "give up 2":
             raise ModelError("no answer")
         return [{"fine_id": unit, "span_start": 0, "span_end": end, "rationale": "seen", "visual_comprehensibility": 0.5,

@@ -1,3 +1,4 @@
+from lexiclip.operators import segments as segment_operators
 from lexiclip.operators import stages as X
 from lexiclip.operators.lexicon import create_units
 
@@ -96,3 +97,13 @@ def test_create_units_gets_or_creates_by_key(spark):
     # The first proposal of a key (by video uid) supplies the new unit's fields.
     assert '"video_uid":"v1"' in run.meta and '"created_by":"m"' in run.meta
     assert run.pos == "verb"
+
+
+def test_context_of_segments_in_a_long_video(spark, monkeypatch):
+    rows = [(k * 7 % 101, 1, k * 7 % 101 * 3, None if k == 5 else f"t{k * 7 % 101}") for k in range(101)] + [(500, 2, 0, "alone")]
+    segments = spark.createDataFrame(rows, "id long, video_id long, segment_index int, text string")
+    text = {r[0]: r[3] for r in rows}
+    for block in (1024, 8):
+        monkeypatch.setattr(segment_operators, "CONTEXT_BLOCK", block)
+        got = {r.id: r.context for r in segment_operators.with_context(segments, 3).collect()}
+        assert got == {i: "\n".join(t for k in range(i - 3, i + 4) if (t := text.get(k)) is not None) for i in range(101)} | {500: "alone"}
