@@ -15,7 +15,7 @@ from lexiclip.schemas import TABLES
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import stream_source
 from lexiclip.streaming import intake as I
-from lexiclip.streaming.jobs import job_transitions
+from lexiclip.streaming.jobs import start_job_tracking, tracked_transitions
 
 NOW = "2025-07-01T00:00:00Z"
 
@@ -86,12 +86,8 @@ def job_state_stream(spark: SparkSession, root: str) -> DataFrame:
     notices = spark.readStream.schema(TABLES["upload_events"]).parquet(
         stream_source(root, "upload_events"))
     recorded = spark.readStream.schema(TABLES["job_events"]).parquet(stream_source(root, "job_events"))
-    (job_transitions(job_events(ledger, decode_push(notices), recorded))
-        .writeStream.format("parquet").outputMode("append")
-        .option("path", f"{out}/transitions")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(f"{out}/transitions")
+    start_job_tracking(job_events(ledger, decode_push(notices), recorded), out).awaitTermination()
+    return tracked_transitions(spark, out)
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:

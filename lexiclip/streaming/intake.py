@@ -102,7 +102,8 @@ def start_pull_intake(spark: SparkSession, source: str, out: str,
     return _start(spark, source, out, write, max_files_per_trigger, available_now)
 
 
-def _batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def batch_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the micro-batches of a stream wrote under ``path``; empty with ``schema`` before the first."""
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # no batch has written yet
@@ -120,23 +121,23 @@ PULL_VERSION_SCHEMA = ("object_name string, etag string, bucket string, video_ui
 
 def intake_versions(spark: SparkSession, out: str) -> DataFrame:
     """Each object version once, from its earliest notice over all batches."""
-    log = _batch_log(spark, f"{out}/versions", VERSION_SCHEMA)
+    log = batch_log(spark, f"{out}/versions", VERSION_SCHEMA)
     return first_per_version(log).select(*VERSION_COLUMNS)
 
 
 def pull_versions(spark: SparkSession, out: str) -> DataFrame:
     """Each object version of a pull intake once, from its earliest notice over all batches."""
-    return first_per_version(_batch_log(spark, f"{out}/versions", PULL_VERSION_SCHEMA))
+    return first_per_version(batch_log(spark, f"{out}/versions", PULL_VERSION_SCHEMA))
 
 
 def pull_retries(spark: SparkSession, out: str) -> DataFrame:
     """Notices of a pull intake to ask for again, with the batch that could not read them."""
-    return _batch_log(spark, f"{out}/retry", "received_at timestamp, message_id string, batch_id int")
+    return batch_log(spark, f"{out}/retry", "received_at timestamp, message_id string, batch_id int")
 
 
 def new_versions(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
     """The versions first seen in micro-batch ``batch_id``: the new work."""
-    log = _batch_log(spark, f"{out}/versions", VERSION_SCHEMA)
+    log = batch_log(spark, f"{out}/versions", VERSION_SCHEMA)
     current = log.where(F.col("batch_id") == batch_id)
     earlier = log.where(F.col("batch_id") < batch_id).select(*VERSION_KEY)
     return current.join(earlier, list(VERSION_KEY), "left_anti").drop("batch_id")
@@ -144,7 +145,7 @@ def new_versions(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
 
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
     """Rejected notices with their reason and the batch that set them aside."""
-    return _batch_log(spark, f"{out}/dead_letter",
+    return batch_log(spark, f"{out}/dead_letter",
                       "received_at timestamp, message_id string, reject_reason string, "
                       "batch_id int")
 

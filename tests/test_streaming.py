@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexiclip.schemas import TABLES
 from lexiclip.sources.events import decode_pull, decode_push
 from lexiclip.streaming import intake as I
-from lexiclip.streaming.jobs import job_transitions
+from lexiclip.streaming.jobs import job_transitions, start_job_tracking, tracked_transitions
 
 
 def sorted_rows(df):
@@ -182,3 +182,25 @@ def test_job_transitions_load_ledger_copies_once(spark):
     got = [(r.event_kind, r.decision) for r in job_transitions(events).orderBy("event_at")
            .collect()]
     assert got == [("ledger", "load"), ("arrival", "skip")]
+
+
+def test_job_tracking_keeps_states_between_batches_and_restarts(spark, scratch):
+    t0, h = dt.datetime(2025, 3, 1), dt.timedelta(hours=1)
+    schema = ("object_key string, etag string, kind string, at timestamp, video_uid string, status string, "
+              "retry_count int, started_at timestamp, err string")
+    days = [[event("a", "arrival", t0), event("b", "ledger", dt.datetime(1970, 1, 1), "error", 2, None, "old")],
+            [event("a", "arrival", t0 + h / 2), event("b", "arrival", t0), event("c", "arrival", t0)],
+            [event("a", "arrival", t0 + 2 * h), event("a", "success", t0 + 3 * h), event("b", "failure", t0 + h, err="boom")]]
+    for day in days:
+        spark.createDataFrame(day, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+        start_job_tracking(spark.readStream.schema(schema).parquet(f"{scratch}/events"), f"{scratch}/out").awaitTermination()
+    whole = job_transitions(spark.createDataFrame([e for day in days for e in day], schema))
+    assert sorted(map(repr, tracked_transitions(spark, f"{scratch}/out").collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_jobs_are_replayed_without_a_call_per_version(spark):
+    events = spark.createDataFrame([event("a", "arrival", dt.datetime(2025, 3, 1))],
+                                   "object_key string, etag string, kind string, at timestamp, video_uid string, "
+                                   "status string, retry_count int, started_at timestamp, err string")
+    plan = job_transitions(events)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
