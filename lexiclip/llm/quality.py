@@ -2,27 +2,29 @@
 
 A Bradley-Terry model gives each document a hidden strength, linear in plain
 features of its text; of two documents the one of better quality wins with the
-logistic of the difference.  It is learned from pairs of a good and a bad
+logistic of the difference.  It is learned from all pairs of a good and a bad
 labelled document.  The strength at the quantile that equals the share of bad
 labelled documents becomes the threshold, and maps to a score of 0.3.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclip.llm.textbytes import SPACE, Block, blocks, fold, words
+from lexiclip.operators.ordered import dense_ids
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import materialize
 
-SAMPLE = 20_000      # labelled documents the ranking is fitted on, about
-PAIRS = 100_000      # preference pairs drawn from them
 THRESHOLD = 0.3
+RIDGE = 1e-3
+BINS = 8             # per unit of strength; documents of a bin share their chances against all others
 FEATURES = ("log_words", "word_length", "upper", "digits", "symbols", "symbol_ends", "distinct",
             "repeats", "lone_symbols", "long_words", "spaces")
 
@@ -67,27 +69,86 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", *FEATURES])
 
 
-def _shaped(x: np.ndarray) -> np.ndarray:
+def shaped() -> list[Column]:
     """Shares are most telling near zero, so their roots enter beside them."""
-    return np.concatenate([x, np.sqrt(x)], axis=1)
-
-
-def fit(rows: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Weights, threshold and scale of the strength, from feature rows and their labels."""
-    shaped = _shaped(rows)
-    center, spread = shaped.mean(axis=0), shaped.std(axis=0) + 1e-9
-    z = (shaped - center) / spread
-    draw = np.random.default_rng(7)
-    won, lost = draw.choice(np.flatnonzero(good), PAIRS), draw.choice(np.flatnonzero(~good), PAIRS)
-    gap, weights = z[won] - z[lost], np.zeros(z.shape[1])
-    for _ in range(30):  # Newton steps on the logistic loss of the differences, with a small ridge
-        p = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ p / PAIRS - 1e-3 * weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / PAIRS + 1e-3 * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    strength = z @ weights
-    threshold = float(np.quantile(strength, np.mean(~good), method="midpoint"))
-    return np.stack([center, spread, weights]), threshold, float(strength.std() / 3 + 1e-9)
+    return [F.col(f) for f in FEATURES] + [F.sqrt(f) for f in FEATURES]
+
+
+def _total(columns: list[Column], weights: np.ndarray) -> Column:
+    total = F.lit(0.0)
+    for column, w in zip(columns, weights.tolist()):
+        total = total + column * w
+    return total
+
+
+def _scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the products of every two columns, for bad and for good documents."""
+    sums = None
+    for batch in batches:
+        good, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        z = np.stack(columns, axis=1)
+        own = np.stack([z[~good].T @ z[~good], z[good].T @ z[good]]).ravel()
+        sums = own if sums is None else sums + own
+    if sums is not None:
+        yield pa.RecordBatch.from_pydict({"at": np.arange(len(sums)), "value": sums})
+
+
+def _pairs(known: DataFrame, weights: np.ndarray, scatter: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss over all pairs of a good and a bad row of ``known``, its downward slope and about its curvature.
+
+    Rows of like strength have the same chances, so one sum per bin of strength stands
+    for them, and no pair is formed.
+    """
+    columns = [F.col(c) for c in known.columns[1:]]
+    strength = _total(columns, weights)
+    rows = (known.withColumn("strength", strength)
+                 .groupBy("good", F.round(BINS * F.greatest(F.lit(-40.0), F.least(F.lit(40.0), "strength"))).alias("bin"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("strength").alias("s"), *[F.sum(c) for c in columns])
+                 .toArrow().sort_by([("good", "ascending"), ("bin", "ascending")]))
+    good = rows["good"].to_numpy()
+    table = np.stack([c.to_numpy().astype(float) for c in rows.columns[2:]], axis=1)
+    (m, s, x), (n, r, y) = ((t[:, 0], t[:, 1] / t[:, 0], t[:, 2:]) for t in (table[good], table[~good]))
+    gap, all_pairs = s[:, None] - r, m.sum() * n.sum()
+    lost = 1 / (1 + np.exp(np.clip(gap, -80, 80)))
+    even = lost * (1 - lost) / all_pairs
+    loss = m @ np.logaddexp(0, -gap) @ n / all_pairs + RIDGE / 2 * weights @ weights
+    slope = (lost @ n @ x - m @ lost @ y) / all_pairs - RIDGE * weights
+    cross = x.T @ even @ y
+    curve = RIDGE * np.eye(len(weights)) - cross - cross.T
+    for count, sums, weight, whole in ((m, x, even @ n, scatter[1]), (n, y, m @ even, scatter[0])):
+        between = (sums / count[:, None]).T
+        curve += between * (weight * count) @ between.T + (weight @ count) * (whole - between @ sums) / count.sum()
+    return float(loss), slope, curve
+
+
+def fit(known: DataFrame) -> tuple[np.ndarray, float, float]:
+    """Center, spread and weights of the shaped features, threshold and scale of the strength.
+
+    ``known`` has ``good`` and the features; it needs rows of both kinds, and all of them count.
+    """
+    spark, folder, columns = known.sparkSession, run_dir(known.sparkSession, "quality"), shaped()
+    total, good, *facts = known.agg(F.count(F.lit(1)), F.sum(F.col("good").cast("long")), *map(F.avg, columns),
+                                    *map(F.stddev_pop, columns)).first()
+    center, spread = np.array(facts[:len(columns)]), np.array(facts[len(columns):]) + 1e-9
+    known = materialize(spark, known.select("good", *[
+        ((c - m) / s).alias(f"z{k}") for k, (c, m, s) in enumerate(zip(columns, center.tolist(), spread.tolist()))]), f"{folder}/known")
+    products = known.mapInArrow(_scatter, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    scatter = products.sort_by("at")["value"].to_numpy().reshape(2, len(columns), len(columns))
+    weights, step = np.zeros(len(columns)), np.zeros(len(columns))
+    least, slope, curve = _pairs(known, weights, scatter)
+    for _ in range(100):  # Newton steps, shorter where the loss would rise
+        step = np.linalg.solve(curve, slope) if slope is not None else step / 4
+        if np.abs(step).max() < 1e-5:
+            break
+        loss, *rest = _pairs(known, weights + step, scatter)
+        slope = None
+        if loss <= least:
+            weights, least, (slope, curve) = weights + step, loss, rest
+    strength = known.select(_total([F.col(c) for c in known.columns[1:]], weights).alias("strength"))
+    middle = (total - 1) * (1 - good / total)
+    ranked = dense_ids(strength, ["strength"], 0, "place").where(F.col("place").isin(math.floor(middle), math.ceil(middle)))
+    threshold, scale = ranked.agg(F.avg("strength")).first()[0], strength.agg(F.stddev_pop("strength")).first()[0]
+    return np.stack([center, spread, weights]), threshold, scale / 3 + 1e-9
 
 
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,27 +157,20 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score`` lies between 0 and 1, higher for better texts; ``predicted`` is 1
     from 0.3 upwards.  NULL and empty texts are scored as texts without words.
     Without labels of both kinds every document scores 0.5.  Pass only the
-    labels to learn from; repeated labels of a document all count.  The ranking is
-    fitted on about ``SAMPLE`` of them, picked by hash.
+    labels to learn from; all of them count, repeated ones of a document too.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "quality")
     kind = docs.schema["doc_id"].dataType.simpleString()
     facts = materialize(
         spark, docs.select("doc_id", F.col("text").cast("string").alias("text"))
                    .mapInArrow(_measured, f"doc_id {kind}, " + ", ".join(f"{f} double" for f in FEATURES)),
-        f"{run_dir(spark, 'quality')}/features")
+        f"{folder}/features")
     labels = labels.where("quality is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
-    share = SAMPLE / max(1, labels.count())
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("ranking")), F.lit(1 << 30)) / float(1 << 30)
-    known = sorted(map(tuple, facts.join(labels.where(chance < share), "doc_id").select("good", *FEATURES).collect()))
-    good = np.array([r[0] for r in known], bool)
-    if not good.any() or good.all():
+    known = materialize(spark, facts.join(labels, "doc_id").select("good", *FEATURES), f"{folder}/labelled")
+    if known.select("good").distinct().count() < 2:
         return facts.select("doc_id", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
-    (center, spread, weights), threshold, scale = fit(np.array([r[1:] for r in known]), good)
-    columns = [F.col(f) for f in FEATURES] + [F.sqrt(f) for f in FEATURES]
-    strength = F.lit(float(-threshold - (center / spread * weights).sum()))
-    for column, w in zip(columns, (weights / spread).tolist()):
-        strength = strength + column * w
+    (center, spread, weights), threshold, scale = fit(known)
+    strength = _total(shaped(), weights / spread) - float(threshold + (center / spread * weights).sum())
     odds = F.exp(-strength / scale) * ((1 - THRESHOLD) / THRESHOLD)
     return (facts.select("doc_id", (1 / (1 + odds)).alias("score"))
                  .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))

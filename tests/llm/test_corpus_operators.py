@@ -109,6 +109,20 @@ def test_quality_ranks_held_out_texts(spark):
     assert np.mean([got[i].predicted == (i % 4 > 0) for i in range(120, 200)]) > 0.95
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    good = draw.random(400) < 0.7
+    rows = draw.random((400, len(quality.FEATURES))) + 0.3 * good[:, None]
+    known = spark.createDataFrame([(bool(g), *map(float, r)) for g, r in zip(good, rows)],
+                                  "good boolean, " + ", ".join(f"{f} double" for f in quality.FEATURES))
+    (center, spread, weights), threshold, _ = quality.fit(known)
+    z = (np.c_[rows, np.sqrt(rows)] - center) / spread
+    gap = (z[good][:, None] - z[~good]).reshape(-1, z.shape[1])
+    slope = gap.T @ (1 / (1 + np.exp(gap @ weights))) / len(gap) - quality.RIDGE * weights
+    assert np.abs(slope).max() < 1e-3
+    assert threshold == pytest.approx(np.quantile(z @ weights, np.mean(~good), method="midpoint"))
+
+
 def test_quality_features_do_not_depend_on_the_text_before():
     texts = ["one two two", "two three", "", "three", "two"]
     alone = np.concatenate([quality.measure(next(blocks(pa.array([t])))) for t in texts])
