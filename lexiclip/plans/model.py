@@ -43,7 +43,7 @@ k AS (SELECT y - b1 * a - b2 * b AS b0, b1, b2 FROM c)
 
 
 def _fit_all(spark, root):
-    features = _features(spark, root)
+    features = _features(spark, root, run_dir(spark, "difficulty_fit"))  # the fit reads them several times
     model = D.fit(features)
     return features, model
 

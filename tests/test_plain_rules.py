@@ -254,3 +254,10 @@ def test_alerts(spark, root, rows):
     for a in alerts:
         context = json.loads(a.context)
         assert ("pos" in context) == (a.category == "missing_word") and ("start" in context) == (a.category == "missing_phrase")
+
+
+def test_difficulty_is_fitted_on_stored_features(spark, data_dir, monkeypatch):
+    met = []
+    monkeypatch.setattr(model.D, "fit", met.append)
+    model.difficulty_fit(spark, f"{data_dir}/sf0.001")
+    assert met[0].inputFiles() and all("/features/" in f for f in met[0].inputFiles())
