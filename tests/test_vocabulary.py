@@ -12,6 +12,7 @@ from lexiclip.functions.text import tokens as text_tokens
 from lexiclip.operators import vocabulary as V
 from lexiclip.operators.lexicon import token_stream
 from lexiclip.plans import vocabulary
+from lexiclip.sources.tables import read_table
 
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 IRREGULAR = {f: base for forms, base in (
@@ -190,3 +191,8 @@ def test_words_that_the_lexicon_lacks_are_tagged_by_their_context(spark):
 
 def test_tokens_of_a_label_are_those_of_text(spark):
     assert spark.createDataFrame([("Out-of  the_blue's",)], "t string").select(text_tokens("t")).first()[0] == ["Out", "of", "the", "blue", "s"]
+
+
+def test_whole_texts_are_dealt_out_not_their_tokens(spark, root):
+    plan = token_stream(read_table(spark, root, "segments"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
