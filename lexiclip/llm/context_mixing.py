@@ -4,9 +4,9 @@ A text is read as its lower-cased words, each followed by a space, and an end
 byte.  Every byte is predicted bit by bit.  For each order from 1 to 5 a
 predictor looks up how often the bit was 0 and 1 after the same preceding
 bytes.  The predictions are added in the logistic domain with weights from a
-set that is gated by the bit's place and by how many contexts have been seen,
-learned online over a stream of corpus positions; a final adaptive map refines
-the mixed prediction by how such predictions came out.  Bits come from
+set that is gated by the bit's place and by how many contexts have been seen;
+a final map refines the mixed prediction by how such predictions came out.  Both
+are learned on every position of the texts to learn from.  Bits come from
 conditional probabilities, so the probabilities of all texts sum to one.
 
 Counts are exact and come from all texts to learn from: they are rows keyed
@@ -38,13 +38,12 @@ from lexiclip.sources.tables import materialize
 
 ORDERS = 5
 SHORT = 2                # contexts of up to so many bytes are sent to every task
-STREAM = 200_000         # corpus positions that the mixing weights are learned on
 FREQUENT = 1 << 21       # words with more than 1/FREQUENT of all tokens are looked up in memory
 KEPT = 1 << 21           # predictions of bytes that are looked up in memory, at most
 PIECE = 1 << 16          # bytes predicted at once
 HELD = 1 << 22           # bytes and words a task gathers before it counts them
 SLOTS = 1 << 22          # places for the predictions looked up in memory
-LEARN, REFINE, BUCKETS = 0.002, 0.02, 33
+BUCKETS = 33
 END = int(mix(np.array([0xE0D], np.uint64)).view(np.int64)[0])
 BLOCK = 1 << 19          # bytes of text read at once
 SENT = 1 << 18           # counts in one Arrow batch
@@ -166,12 +165,38 @@ def _asked(batches: Iterator[pa.RecordBatch], short: list[Counts], column: str)
                 yield key[rows[k: k + PIECE]], asked[rows[k: k + PIECE]], orders
 
 
-def _examples(batches: Iterator[pa.RecordBatch], short: list[Counts]) -> Iterator[pa.RecordBatch]:
-    for key, times, orders in _asked(batches, short, "times"):
-        odds, gate, _ = _inputs(key, orders, left_out=1)
-        yield pa.RecordBatch.from_pydict({
-            "key": key, "times": times, "odds": pa.array([x.tobytes() for x in np.moveaxis(odds, 2, 0)], pa.binary()),
-            "gate": pa.array([x.tobytes() for x in gate.T.astype(np.uint8)], pa.binary())})
+def _mix(odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ji->i", weights[:, :-1], odds) + 0.3 * weights[:, -1]
+
+
+def _bucket(mixed: np.ndarray) -> np.ndarray:
+    return np.rint((np.clip(mixed, -8, 8) + 8) * (BUCKETS - 1) / 16).astype(np.int64)
+
+
+def _slopes(batches: Iterator[pa.RecordBatch], short: list[Counts], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per gate, slope and curvature of the log likelihood of all bits to learn from."""
+    size = ORDERS + 1
+    sums = np.zeros((len(weights), size + 1, size))
+    for key, n, orders in _asked(batches, short, "n"):
+        for odds, gate, one in zip(*_inputs(key, orders, left_out=1)):
+            chance = 1 / (1 + np.exp(-np.clip(_mix(odds, weights[gate]), -30, 30)))
+            inputs, steep = np.r_[odds, np.full((1, len(key)), 0.3)], n * chance * (1 - chance)
+            for own in np.unique(gate):
+                rows = np.flatnonzero(gate == own)
+                x = inputs[:, rows]
+                sums[own, 0] += x @ (n * (one - chance))[rows]
+                sums[own, 1:] += x * steep[rows] @ x.T
+    yield pa.RecordBatch.from_pydict({"at": np.arange(sums.size), "value": sums.ravel()})
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch], short: list[Counts], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per gate and bucket of the mixed prediction, how many bits to learn from were 0 and 1."""
+    sums = np.zeros(len(weights) * BUCKETS * 2)
+    for key, n, orders in _asked(batches, short, "n"):
+        for odds, gate, one in zip(*_inputs(key, orders, left_out=1)):
+            at = (gate * BUCKETS + _bucket(_mix(odds, weights[gate]))) * 2 + one
+            sums += np.bincount(at, n, len(sums))
+    yield pa.RecordBatch.from_pydict({"at": np.arange(len(sums)), "value": sums})
 
 
 def _predict(batches: Iterator[pa.RecordBatch], short: list[Counts], model: Model) -> Iterator[pa.RecordBatch]:
@@ -179,37 +204,33 @@ def _predict(batches: Iterator[pa.RecordBatch], short: list[Counts], model: Mode
         yield pa.RecordBatch.from_pydict({"key": key, "uses": uses, "chance": byte_log10(key, orders, model)})
 
 
-def _learn(examples: pa.Table) -> Model:
-    """Mixing weights and refinement, online over the examples in random order."""
-    gates = 8 * (ORDERS + 1)
-    weights = np.full((gates, ORDERS + 1), 0.3)
-    weights[:, -1] = 0
-    centers = np.linspace(-8, 8, BUCKETS)
-    refined = np.tile(centers, (gates, 1))
-    key, times = examples["key"].to_numpy(), examples["times"].to_numpy()
-    odds = np.frombuffer(b"".join(examples["odds"].to_pylist()), np.float32).reshape(-1, 8, ORDERS)
-    gated = np.frombuffer(b"".join(examples["gate"].to_pylist()), np.uint8).reshape(-1, 8)
-    stream = np.random.default_rng(11).permutation(np.repeat(np.arange(len(key)), times))
-    for part in np.array_split(stream, -(-len(stream) // 500)):
-        for bit in range(8):
-            inputs = np.c_[odds[part, bit], np.full(len(part), 0.3)]
-            gate, one = gated[part, bit].astype(np.int64), key[part] >> 7 - bit & 1
-            mixed = np.clip((weights[gate] * inputs).sum(axis=1), -8, 8)
-            share = 1 / np.sqrt(np.bincount(gate, minlength=gates))[gate]  # many positions at once must not overshoot
-            np.add.at(weights, gate, (LEARN * share * (one - 1 / (1 + np.exp(-mixed))))[:, None] * inputs)
-            bucket = np.rint((mixed + 8) * (BUCKETS - 1) / 16).astype(int)
-            np.add.at(refined, (gate, bucket), REFINE * share * (one - 1 / (1 + np.exp(-refined[gate, bucket]))))
-    return Model(weights, refined)
+def _learn(owned: DataFrame, short: list[Counts], total: int) -> Model:
+    """Mixing weights and refinement from all positions; only sums per gate leave the tasks."""
+    def summed(task, weights: np.ndarray) -> np.ndarray:
+        sums = owned.mapInArrow(partial(task, short=short, weights=weights), "at long, value double")
+        return sums.groupBy("at").agg(F.sum("value").alias("value")).toArrow().sort_by("at")["value"].to_numpy()
+
+    size = ORDERS + 1
+    start = np.full((8 * size, size), 0.3)
+    start[:, -1] = 0
+    weights = start.copy()
+    for _ in range(20):  # Newton steps; gates that were hardly met stay near the start
+        sums = summed(_slopes, weights).reshape(8 * size, size + 1, size)
+        step = np.linalg.solve(sums[:, 1:] + np.eye(size), (sums[:, 0] - (weights - start))[:, :, None])[:, :, 0]
+        weights += np.clip(step, -1, 1)
+        if (sums[:, 0] * step).sum() < 1e-5 * 8 * total:  # what a step can still gain, over all bits
+            break
+    counts = summed(_outcomes, weights).reshape(8 * size, BUCKETS, 2)
+    centers = 1 / (1 + np.exp(-np.linspace(-8, 8, BUCKETS)))
+    return Model(weights, np.log(counts[:, :, 1] + 2 * centers) - np.log(counts[:, :, 0] + 2 * (1 - centers)))
 
 
 def byte_log10(key: np.ndarray, orders: list[Counts], model: Model) -> np.ndarray:
     """log10 of the probability of each byte after its context."""
     total = np.zeros(len(key))
     for odds, gate, one in zip(*_inputs(key, orders)):
-        weights = model.weights[gate]
-        mixed = np.clip(np.einsum("ij,ji->i", weights[:, :-1], odds) + 0.3 * weights[:, -1], -8, 8)
-        bucket = np.rint((mixed + 8) * (BUCKETS - 1) / 16).astype(np.int64)
-        final = np.clip((mixed + model.refined[gate, bucket]) / 2, -9, 9)
+        mixed = np.clip(_mix(odds, model.weights[gate]), -8, 8)
+        final = np.clip((mixed + model.refined[gate, _bucket(mixed)]) / 2, -9, 9)
         total -= np.log1p(np.exp(np.where(one == 1, -final, final)))
     return total / np.log(10)
 
@@ -293,8 +314,7 @@ def score_texts(docs: DataFrame, learned: Column, scored: Column | None = None)
     (log10 likelihood under the unigram baseline), score (log10 likelihood under
     the mixed model) and bits_per_byte of the text's normal form.  NULL texts are
     empty: only the end is predicted.  With nothing to learn from, every bit counts
-    as even.  Counts cover all texts; the ``ORDERS + 1`` mixing weights of each gate
-    are learned on about ``STREAM`` positions drawn from them.
+    as even.  Counts and mixing weights come from all texts to learn from.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "context_mixing")
     text, scored = F.col("text").cast("string").alias("text"), F.lit(True) if scored is None else scored
@@ -339,13 +359,11 @@ def _chances(pairs: DataFrame, folder: str) -> DataFrame:
     key = short["before"].to_numpy() << 8 * (ORDERS + 1 - SHORT) | short["byte"].to_numpy()
     counts = [counted(key, n, order) for order in range(1, SHORT + 1)]
     total = int(n.sum())
-    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
+    # Read by every pass of learning, so kept with the contexts of a task together.
     owned = (pairs.withColumn("context", F.shiftright("key", 8 * (ORDERS - SHORT)))
-                  .withColumn("times", F.floor(F.col("n") * (STREAM / max(1, total)) + chance).cast("long"))
-                  .repartition("context").sortWithinPartitions("context"))
+                  .repartition("context").sortWithinPartitions("context").checkpoint())
     if total:
-        model = _learn(owned.mapInArrow(partial(_examples, short=counts), "key long, times long, odds binary, gate binary")
-                            .toArrow().sort_by("key"))
+        model = _learn(owned, counts, total)
     else:
         model = Model(np.zeros((8 * (ORDERS + 1), ORDERS + 1)), np.zeros((8 * (ORDERS + 1), BUCKETS)))
     return materialize(pairs.sparkSession, owned.mapInArrow(

@@ -145,6 +145,24 @@ def test_likelihood_baseline_is_exact_and_the_model_better(spark):
         assert got[i].score < 0 and got[i].bits_per_byte > 0
 
 
+def test_mixing_weights_are_the_best_for_all_positions(spark):
+    """Any change of the learned weights makes the texts they were learned from less likely."""
+    docs = table(spark, made_up(60)).select("text", F.lit(True).alias("learned"), F.lit(True).alias("scored"))
+    pairs = docs.mapInArrow(context_mixing._count, "kind int, key long, n long, uses long").where("kind = 1").groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    rows = pairs.toArrow().sort_by("key")
+    key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+    orders = [context_mixing.counted(key, n, order) for order in range(1, context_mixing.ORDERS + 1)]
+    owned = pairs.withColumn("context", F.shiftright("key", 8 * (context_mixing.ORDERS - context_mixing.SHORT)))
+    model = context_mixing._learn(owned.repartition("context").sortWithinPartitions("context"), orders[:context_mixing.SHORT], int(n.sum()))
+
+    def likelihood(weights):
+        return sum((n * -np.logaddexp(0, np.where(one == 1, -1, 1) * context_mixing._mix(odds, weights[gate]))).sum()
+                   for odds, gate, one in zip(*context_mixing._inputs(key, orders, left_out=1)))
+    best, draw = likelihood(model.weights), np.random.default_rng(5)
+    assert all(likelihood(model.weights + draw.normal(0, 0.1, model.weights.shape)) < best for _ in range(20))
+
+
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(4)
     orders = context_mixing.ORDERS
