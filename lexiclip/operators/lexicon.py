@@ -128,37 +128,37 @@ def choose_sense(mentions: DataFrame, candidates: DataFrame, segments: DataFrame
     """One sense per mention: most distinct tokens shared by definition and
     segment text, then the lowest id.
 
-    Mentions are hash-partitioned by segment once; grouping them into terms,
-    meeting the segment texts and picking the best candidate then all keep
-    that partitioning, so the mention data crosses the network once.  Each
-    segment's distinct tokens and rationale, and each candidate's definition
-    tokens, are computed once; overlaps are computed per (segment, term,
-    candidate), and a term's mention spans ride along instead of being joined
-    back.  ``mentions`` and ``candidates`` carry ``kind``.
+    A mention first meets all senses of its term, then goes to its segment with
+    them.  So a text crosses the network once, not with each of its terms, and what
+    does travel with a mention is the same for every mention of the term, which lie
+    side by side and compress well.  Each segment's distinct tokens and rationale are
+    computed once, overlaps once per (segment, term, candidate).  ``mentions`` and
+    ``candidates`` carry ``kind``.  The result is partitioned by segment.
     """
-    term = ["segment_id", "lemma", "lang", "kind"]
-    terms = (mentions.repartition("segment_id")
-             .groupBy(*term)
-             .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
-    texts = segments.select(F.col("id").alias("segment_id"),
-                            distinct_tokens(F.col("text")).alias("_seg"),
-                            F.substring(strip_ws(F.col("text")), 1, 80).alias("rationale"))
-    cands = candidates.select("lemma", "lang", "kind", "fine_id",
-                              distinct_tokens(F.col("definition")).alias("_def"))
-    scored = (terms.join(texts, "segment_id")
-              .join(cands, ["lemma", "lang", "kind"])
-              .select(*term, "fine_id", "rationale", "_spans",
-                      F.coalesce(F.size(F.array_intersect("_def", "_seg")),
-                                 F.lit(0)).alias("overlap"),
-                      F.coalesce(F.size("_def"), F.lit(0)).alias("_n")))
-    best = (scored.groupBy(*term)
-            .agg(F.max_by(F.struct("fine_id", "overlap", "_n", "rationale", "_spans"),
-                          F.struct(F.col("overlap"), -F.col("fine_id"))).alias("b"))
-            .select(*term, "b.*"))
-    return best.select(
-        "segment_id", F.inline("_spans"), "kind", "fine_id", F.col("overlap").cast("int"),
-        F.when(F.col("_n") > 0, F.col("overlap") / F.col("_n")).otherwise(F.lit(0.0))
-         .alias("textual_score"),
+    term = ["lemma", "lang", "kind"]
+    words = distinct_tokens(F.col("definition"))
+    senses = (candidates.select(*term, F.struct(
+                  "fine_id", F.coalesce(F.array_join(words, " "), F.lit("")).alias("words"),
+                  F.coalesce(F.size(words), F.lit(0)).alias("n")).alias("s"))
+              .groupBy(*term).agg(F.collect_list("s").alias("_senses")))
+    met = (mentions.select("segment_id", "start", "end", *term).join(senses, term)
+           .repartition("segment_id")
+           .groupBy("segment_id", *term)
+           .agg(F.collect_list(F.struct("start", "end")).alias("_spans"), F.first("_senses").alias("_senses")))
+    texts = segments.select("id", "text").repartition("id").select(
+        F.col("id").alias("segment_id"), distinct_tokens(F.col("text")).alias("_seg"),
+        F.substring(strip_ws(F.col("text")), 1, 80).alias("rationale"))
+
+    def rated(sense):
+        shared = F.size(F.array_intersect(F.split(sense["words"], " "), F.col("_seg")))
+        return F.struct(F.coalesce(shared, F.lit(0)).alias("overlap"), (-sense["fine_id"]).alias("last"),
+                        sense["n"].alias("n"))
+
+    best = met.join(texts, "segment_id").select(
+        "segment_id", "kind", "rationale", "_spans", F.array_max(F.transform("_senses", rated)).alias("b"))
+    return best.select("segment_id", F.inline("_spans"), "kind", "rationale", "b").select(
+        "segment_id", "start", "end", "kind", (-F.col("b.last")).alias("fine_id"), F.col("b.overlap").cast("int").alias("overlap"),
+        F.when(F.col("b.n") > 0, F.col("b.overlap") / F.col("b.n")).otherwise(F.lit(0.0)).alias("textual_score"),
         F.lit(0.0).alias("visual_score"), "rationale")
 
 

@@ -12,7 +12,6 @@ from lexiclip.operators.alerts import (failure_alerts, missing_phrase_alerts,
                                        missing_word_alerts)
 from lexiclip.operators.ordered import index_bucket, ordered_text
 from lexiclip.plans import sql_text
-from lexiclip.plans.annotations import insert_batch
 from lexiclip.session import run_dir
 from lexiclip.sources.tables import materialize, read_table, write_version
 
@@ -89,9 +88,22 @@ def unmatched_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chosen(spark, root):
-    segments = read_table(spark, root, "segments")
-    tokens = stored_tokens(spark, segments, run_dir(spark, "tokens"))
-    return chosen_senses(segments, read_table(spark, root, "fine_units"), tokens)
+    """The choice for all segments.
+
+    They meet most of the lexicon, so candidates are looked up for its own labels instead
+    of the terms of every text.  The labels of phrases are stored first: a lexicon has few,
+    and once their size is known, word pairs meet them without being dealt out.
+    """
+    segments, units = read_table(spark, root, "segments"), read_table(spark, root, "fine_units")
+    phrases = materialize(spark, units.where("kind = 'phrase_sense'").select("kind", "label", "lang"),
+                          f"{run_dir(spark, 'phrase_labels')}/labels")
+    tokens, labels = L.token_stream(segments), units.select(F.lower("label").alias("lemma"), "lang")
+    mentions = (L.word_mentions(tokens).withColumn("kind", F.lit("word"))
+                .unionByName(L.phrase_mentions(tokens, phrases).drop("video_id", "segment_index")
+                             .withColumn("kind", F.lit("phrase"))))
+    candidates = (L.word_sense_candidates(labels, units).drop("pos").withColumn("kind", F.lit("word"))
+                  .unionByName(L.phrase_sense_candidates(labels, units).withColumn("kind", F.lit("phrase"))))
+    return L.choose_sense(mentions, candidates, segments)
 
 
 def chosen_senses(segments: DataFrame, units: DataFrame,
@@ -123,11 +135,15 @@ def rule_annotations(chosen: DataFrame) -> DataFrame:
 def rule_annotate(spark: SparkSession, root: str) -> DataFrame:
     """The model-free annotator end to end; writes the new occurrences table."""
     stored = read_table(spark, root, "occurrences")
-    out = run_dir(spark, "rule_annotate")
-    new = insert_batch(stored, rule_annotations(_chosen(spark, root)), out, order=("segment_id", "span_start", "kind"))
-    write_version(stored.unionByName(N.occurrence_rows(new, NOW)), f"{out}/occurrences")
-    return new.select("segment_id", "fine_id", "span_start", "span_end",
-                      "textual_comprehensibility", "reliability_score", "detection_method")
+    path = f"{run_dir(spark, 'rule_annotate')}/occurrences"
+    new = N.insert_occurrences(stored, rule_annotations(_chosen(spark, root)), ("segment_id", "span_start", "kind"))
+    # The new rows are written once: what is returned are the table's files from before the stored rows join them.
+    new = materialize(spark, N.occurrence_rows(new, NOW), path)
+    stored.write.mode("append").parquet(path)
+    return new.select("segment_id", "fine_id", F.col("evidence.span.start").alias("span_start"),
+                      F.col("evidence.span.end").alias("span_end"),
+                      F.col("evidence.textual_comprehensibility").alias("textual_comprehensibility"),
+                      "reliability_score", "detection_method")
 
 
 def _segments_with_uid(spark, root):
