@@ -5,6 +5,8 @@ import re
 import pytest
 
 from lexiclip.operators import annotations as N
+from lexiclip.operators import vocabulary as V
+from lexiclip.operators.lexicon import token_stream
 from lexiclip.plans import lexicon
 from lexiclip.sources.tables import read_table
 
@@ -37,6 +39,13 @@ def test_what_a_segment_says_is_not_sent_with_its_terms(spark, root, sent):
     assert not any({"rationale", "_seg", "_row"} & set(x) for x in exchanges)
 
 
+def test_spans_stay_with_their_segment_while_words_are_looked_up(spark, root, sent):
+    tagged = V.word_tags(token_stream(read_table(spark, root, "segments")), read_table(spark, root, "fine_units"))
+    exchanges = sent(tagged)
+    assert any("lemma" in x for x in exchanges)
+    assert not any({"start", "end", "words", "w"} & set(x) for x in exchanges)
+
+
 def test_the_rule_annotator_returns_new_rows_and_stores_all(spark, root):
     stored, new = read_table(spark, root, "occurrences"), lexicon.rule_annotate(spark, root)
     folder, = {f.rpartition("/")[0] for f in new.inputFiles()}
