@@ -24,7 +24,3 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="lexiclip-test-")
-
-
-def rows(df):
-    return [tuple(r) for r in df.collect()]

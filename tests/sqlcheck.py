@@ -39,3 +39,7 @@ def same_rows(df, con, sql):
     want = sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)
     assert list(df.columns) == cols
     assert got == want
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]

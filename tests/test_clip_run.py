@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from sqlcheck import rows
 from lexiclip.functions.modeljson import scene_list
 from lexiclip.operators import scenes as S
 from lexiclip.plans import scenes

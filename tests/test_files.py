@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import rows
+from sqlcheck import rows
 from lexiclip.plans import transcripts
 from lexiclip.sources import asr
 

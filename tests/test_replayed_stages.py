@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import rows
+from sqlcheck import rows
 from lexiclip.plans import stages, streams
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
